@@ -46,3 +46,17 @@ def normalized_names(headers: Iterable[str]) -> list[str]:
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Rename every column to its snake name; metadata only, no data is touched."""
     return df.toDF(*normalized_names(df.columns))
+
+
+def header_report(spark, tables: list[tuple[str, list[str]]]):
+    """One row per source column: table_name, position (from 1), header, column_name.
+
+    Fails first, on the driver, if any table's headers normalise to an empty or
+    a shared name; the names themselves are computed by the Spark expression.
+    """
+    rows = []
+    for table, headers in tables:
+        normalized_names(headers)
+        rows.extend((table, position, header) for position, header in enumerate(headers, start=1))
+    frame = spark.createDataFrame(rows, "table_name string, position int, header string")
+    return frame.withColumn("column_name", snake_name_column(F.col("header")))

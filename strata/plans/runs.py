@@ -8,13 +8,19 @@ shared working folder, so runs never see each other's tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import business, curated, customer_reports, raw, sales_reports
+from strata.functions.headers import header_report
+from strata.operators import (audits, business, curated, customer_reports, date_audits, raw,
+                              sales_reports)
 from strata.plans import jobs
 from strata.plans import layers as L
 from strata.plans.tables import append_rows, publish_view, replace_table, reset_table
 from strata.schemas import RAW_BANK_SCHEMA, RAW_COFFEE_SCHEMA
+from strata.sources.tables import (BANK_TABLE, COFFEE_SERIAL_TABLE, COFFEE_TEXT_TABLE, FEED_TABLE,
+                                   SourceFolder)
 
 
 class RefreshStopped(RuntimeError):
@@ -197,3 +203,78 @@ def run_top_customers_by_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_price_imputation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return sales_reports.price_imputation_summary(jobs.raw_coffee_rows(_deliveries(spark, folder)))
+
+
+# Audits -------------------------------------------------------------------------
+
+def _coffee_sources(spark: SparkSession, folder: str):
+    return SourceFolder(spark, folder).coffee()
+
+
+def run_coffee_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.coffee_quality_report(_coffee_sources(spark, folder))
+
+
+def run_quarantine_coffee_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rejected coffee lines to the quarantine table and return it."""
+    layers = L.Layers.fresh(spark)
+    L.create_layers(spark, layers)
+    replace_table(spark, layers, audits.quarantined_coffee_rows(_coffee_sources(spark, folder)),
+                  L.COFFEE_QUARANTINE)
+    return spark.table(layers.table(L.COFFEE_QUARANTINE))
+
+
+def run_bank_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.bank_quality_report(SourceFolder(spark, folder).bank())
+
+
+def run_bank_repeated_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.bank_repeated_clients(SourceFolder(spark, folder).bank())
+
+
+def run_duplicate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_order_lines(SourceFolder(spark, folder).coffee_serial())
+
+
+def run_unparsed_order_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.unparsed_order_dates(SourceFolder(spark, folder).coffee_text())
+
+
+def run_order_customer_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.order_customer_conflicts(_coffee_sources(spark, folder))
+
+
+def run_product_code_decode(spark: SparkSession, folder: str) -> DataFrame:
+    source = SourceFolder(spark, folder)
+    ids = [source.coffee_serial(), source.coffee_text(), source.feed()]
+    return audits.product_code_decode(reduce(DataFrame.unionAll, [df.select("product_id") for df in ids]))
+
+
+def run_serial_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    return date_audits.serial_dates(SourceFolder(spark, folder).coffee_serial())
+
+
+def run_text_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    return date_audits.text_dates(SourceFolder(spark, folder).coffee_text())
+
+
+def run_order_date_forms(spark: SparkSession, folder: str) -> DataFrame:
+    source = SourceFolder(spark, folder)
+    return date_audits.order_date_forms(source.coffee() + [(FEED_TABLE, source.feed())])
+
+
+def run_normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The header report of the four delivered tables."""
+    source = SourceFolder(spark, folder)
+    names = [BANK_TABLE, COFFEE_SERIAL_TABLE, COFFEE_TEXT_TABLE, FEED_TABLE]
+    return header_report(spark, [(name, source.table(name).columns) for name in names])
+
+
+def run_append_feed_to_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the point-of-sale events to an empty raw coffee table, extras dropped."""
+    layers = L.Layers.fresh(spark)
+    L.create_layers(spark, layers)
+    reset_table(spark, layers, L.COFFEE_RAW, RAW_COFFEE_SCHEMA)
+    append_rows(spark, layers, raw.feed_raw_rows(SourceFolder(spark, folder).feed(), drop_extra=True),
+                L.COFFEE_RAW)
+    return spark.table(layers.table(L.COFFEE_RAW))
