@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.headers import header_report
-from strata.operators import (audits, business, curated, customer_reports, date_audits, raw,
-                              sales_reports)
+from strata.operators import (approx, audits, business, curated, customer_reports, date_audits,
+                              modeling, raw, sales_reports)
 from strata.plans import jobs
 from strata.plans import layers as L
 from strata.plans.tables import append_rows, publish_view, replace_table, reset_table
@@ -278,3 +278,29 @@ def run_append_feed_to_raw(spark: SparkSession, folder: str) -> DataFrame:
     append_rows(spark, layers, raw.feed_raw_rows(SourceFolder(spark, folder).feed(), drop_extra=True),
                 L.COFFEE_RAW)
     return spark.table(layers.table(L.COFFEE_RAW))
+
+
+# Approximate statistics and models ----------------------------------------------
+
+def run_approx_distinct_customers_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_day(curated_sales_rows(spark, folder))
+
+
+def run_approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_sales_quantiles(curated_sales_rows(spark, folder))
+
+
+def run_approx_utilization_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_utilization_quantiles(curated_customer_rows(spark, folder))
+
+
+def run_churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.churn_prediction(curated_customer_rows(spark, folder))
+
+
+def run_churn_lift_by_decile(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.churn_lift_by_decile(curated_customer_rows(spark, folder))
+
+
+def run_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return modeling.customer_segments(curated_customer_rows(spark, folder))
