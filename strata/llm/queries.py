@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, exact_dedup, packing, token_files
+from strata.llm import (byte_bpe, exact_dedup, language_id, packing, token_files,
+                        vector_search)
 from strata.session import new_work_dir
 
 
@@ -53,3 +54,17 @@ def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
      .withColumn("ids_crc32", F.crc32("token_data")).drop("token_data").write.parquet(listed))
     return token_files.with_corpus_start(spark.read.parquet(listed)).select(
         "doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of their labels."""
+    docs = _table(spark, folder, "documents")
+    dictionaries = language_id.learn_dictionaries(docs.filter(~language_id.held_out()))
+    return language_id.identify(docs.select("doc_id", "text"), dictionaries).select(
+        "doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all others."""
+    vectors = vector_search.quantised(_table(spark, folder, "embeddings"))
+    return vector_search.top_k(vectors, vectors.filter("vec_id % 20 = 0"))
