@@ -21,13 +21,13 @@ from strata.llm.arrow_columns import schema_with, with_columns
 
 UNDETERMINED = "und"
 #: Labelled rows for each language, and characters of each, that dictionaries hold at most.
-SAMPLE_ROWS, SAMPLE_CHARACTERS = 300, 1000
+SAMPLE_ROWS, SAMPLE_CHARACTERS = 1000, 1000
 MOST_LANGUAGES = 200
 #: Texts are compressed in pieces, so a long text keeps profiting from the dictionary.
 PIECE_BYTES = 2048
 LEVEL = 3
 #: Least share by which the runner-up's result must be larger.
-LEAST_MARGIN = 0.01
+LEAST_MARGIN = 0.003
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -53,7 +53,7 @@ def learn_dictionaries(labelled: DataFrame, seed: int = 0) -> dict[str, bytes]:
     samples: dict[str, list[str]] = {row["lang"]: [] for row in counts}
     for row in sorted(rows, key=lambda r: (r["doc_id"] is None, r["doc_id"], r["text"])):
         samples[row["lang"]].append(row["text"])
-    return {lang: "\n".join(texts[: 2 * SAMPLE_ROWS]).encode()
+    return {lang: "\n".join(texts[: 2 * SAMPLE_ROWS]).lower().encode()
             for lang, texts in sorted(samples.items()) if texts}
 
 
@@ -62,14 +62,17 @@ def _compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list:
     found = []
     for _, content in dictionaries:
         data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        data.precompute_compress(level=LEVEL)
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            LEVEL, source_size=PIECE_BYTES, dict_size=len(content), min_match=3,
+            write_content_size=False, write_dict_id=False)
+        data.precompute_compress(compression_params=settings)
         found.append(zstandard.ZstdCompressor(
-            dict_data=data, level=LEVEL, write_content_size=False, write_dict_id=False).compress)
+            dict_data=data, compression_params=settings).compress)
     return found
 
 
 def compressed_sizes(text: str, compressors: list) -> list[int]:
-    data = text.encode()
+    data = text.lower().encode()
     pieces = [data[at:at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
     return [sum(len(compress(piece)) for piece in pieces) for compress in compressors]
 

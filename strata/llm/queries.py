@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (byte_bpe, exact_dedup, language_id, packing, token_files,
+from strata.llm import (byte_bpe, exact_dedup, language_id, near_dedup, packing, token_files,
                         vector_search)
 from strata.session import new_work_dir
 
@@ -68,3 +68,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, among all others."""
     vectors = vector_search.quantised(_table(spark, folder, "embeddings"))
     return vector_search.top_k(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_dedup.find_groups(spark, _table(spark, folder, "documents"))
