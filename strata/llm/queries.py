@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (byte_bpe, exact_dedup, language_id, near_dedup, packing, token_files,
-                        vector_search)
+from strata.llm import (byte_bpe, exact_dedup, language_id, near_dedup, packing, sharding,
+                        token_files, vector_search, warc_files)
 from strata.session import new_work_dir
 
 
@@ -73,3 +73,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_dedup.find_groups(spark, _table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of at most 64 MiB of text that each document goes to."""
+    return sharding.assign_shards(spark, _table(spark, folder, "documents"), 64 << 20)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, normalise these, and list the records read back."""
+    archives, normal = new_work_dir(spark, "warc"), new_work_dir(spark, "warc-normalised")
+    warc_files.write_archives(_table(spark, folder, "pages"), archives)
+    warc_files.normalise_archives(spark, archives, normal)
+    return warc_files.read_archives(spark, normal)
