@@ -114,4 +114,4 @@ def find_copies(docs: DataFrame, digest_bytes: int = 16) -> DataFrame:
 def drop_copies(docs: DataFrame, digest_bytes: int = 16) -> DataFrame:
     """The documents without the rows whose text stays under another doc_id."""
     copies = find_copies(docs, digest_bytes).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
