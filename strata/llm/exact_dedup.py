@@ -21,6 +21,8 @@ WINDOW = 32
 SHORTEST, LONGEST = 2048, 65536
 #: A cut is made at one in so many positions.
 SPACING = 4096
+#: Bytes hashed at once, whatever the length of a batch or a text.
+HASHED_AT_ONCE = 1 << 20
 GEAR = np.random.default_rng(0).integers(0, 1 << 32, 256, dtype=np.uint32)
 MOST_DIGEST_BYTES = 64
 
@@ -35,13 +37,22 @@ def rolling_hash(data: np.ndarray) -> np.ndarray:
     return hashed
 
 
+def possible_cuts(data: memoryview) -> np.ndarray:
+    """Positions, in order, after which the rolling hash allows a cut."""
+    found = [np.zeros(0, np.int64)]
+    for at in range(0, len(data), HASHED_AT_ONCE):
+        start = max(0, at - WINDOW + 1)
+        hashed = rolling_hash(np.frombuffer(data[start:at + HASHED_AT_ONCE], np.uint8))
+        found.append(np.flatnonzero(hashed[at - start:] < (1 << 32) // SPACING) + at + 1)
+    return np.concatenate(found)
+
+
 def text_chunks(texts: pa.Array) -> Iterator[list[memoryview]]:
     """The chunks of each text in UTF-8; a null or empty text has none."""
     texts = texts.cast(pa.large_string()).fill_null("")
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][: len(texts) + 1].tolist()
     data = memoryview(texts.buffers()[2] or b"")[at[0]:at[-1]] if len(texts) else b""
-    hashed = rolling_hash(np.frombuffer(data, np.uint8))
-    cuts = np.flatnonzero(hashed < (1 << 32) // SPACING) + 1
+    cuts = possible_cuts(data)
     bounds = (np.array(at) - at[0]).tolist() if len(texts) else []
     for start, end in zip(bounds[:-1], bounds[1:]):
         chunks = []

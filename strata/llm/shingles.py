@@ -10,7 +10,6 @@ from strata.llm.words import LETTER, NUMBER, code_points, rank_file_classes
 WORDS = 5
 #: Bits of a shingle's hash; a text's position in its batch takes the rest of a key.
 HASH_BITS = 48
-ROWS_AT_ONCE = 2000
 _FACTORS = np.random.default_rng(1).integers(0, 1 << 63, 4096, dtype=np.uint64) * 2 + 1
 
 

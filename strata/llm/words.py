@@ -16,13 +16,15 @@ import pyarrow as pa
 import tiktoken
 from tokenizers import Regex, normalizers
 
+from strata.llm.arrow_columns import text_slices
+
 #: What the splitter implements; matches are taken from left to right.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 
 LETTER, NUMBER, SPACE, OTHER, EDGE = 0, 1, 2, 3, 4
 #: Words kept between batches by one Python worker, about 150 bytes each.
-MAX_KEPT_WORDS = 800_000
+MAX_KEPT_WORDS = 500_000
 
 
 def _classes(keep: Callable[[str, str], str]) -> np.ndarray:
@@ -146,6 +148,13 @@ class WordIds:
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text's ids begin and end."""
+        parts = [self._encode_slice(texts.slice(start, stop - start))
+                 for start, stop in text_slices(texts)]
+        counts = np.concatenate([[0], *(np.diff(bounds) for _, bounds in parts)])
+        return (np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in parts)]),
+                np.cumsum(counts).astype(np.int64))
+
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, bounds = split_words(texts, self.classes)
         if not len(words):
             return np.zeros(0, dtype=np.int32), np.zeros(len(bounds), dtype=np.int64)
