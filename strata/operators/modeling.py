@@ -12,12 +12,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.values import nan_to_null
 from strata.operators.ranking import equal_groups, global_rank
+from strata.session import new_work_dir
 
 # Activity columns the churn model learns from: inactivity, contacts, card
 # use and how transactions changed. Demographic columns added nothing but noise.
@@ -41,15 +41,31 @@ def client_labels(customers: DataFrame, features=CHURN_FEATURES) -> DataFrame:
             .select("clientnum", F.col("label").cast("double").alias("label"), "f.*"))
 
 
-def _churn_pipeline(features) -> Pipeline:
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, computed once and kept in the shared working folder."""
+    spark = rows.sparkSession
+    folder = new_work_dir(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _fitted_score(clients: DataFrame, features) -> Column:
+    """Churn probability as an expression of the features, from a model fitted on `clients`."""
     imputed = [f"{c}_filled" for c in features]
-    return Pipeline(stages=[
+    imputer, _, scaler, model = Pipeline(stages=[
         Imputer(inputCols=list(features), outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
                            regParam=CHURN_REGULARIZATION),
-    ])
+    ]).fit(clients).stages
+    medians = imputer.surrogateDF.first()
+    margin = F.lit(float(model.intercept))
+    for c, mean, deviation, weight in zip(features, scaler.mean, scaler.std, model.coefficients):
+        if deviation:
+            filled = F.coalesce(F.col(c), F.lit(float(medians[c])))
+            margin += (filled - float(mean)) * float(weight / deviation)
+    return 1 / (1 + F.exp(-margin))
 
 
 def churn_prediction(customers: DataFrame, folds: int = 5, features=CHURN_FEATURES) -> DataFrame:
@@ -60,15 +76,12 @@ def churn_prediction(customers: DataFrame, folds: int = 5, features=CHURN_FEATUR
     is scored by a model that saw its rows. Missing values are filled with
     medians learned on the training folds.
     """
-    clients = client_labels(customers, features)
-    clients = clients.withColumn("fold", F.pmod(F.xxhash64("clientnum"), F.lit(folds))).persist()
-    scored = []
-    for fold in range(folds):
-        model = _churn_pipeline(features).fit(clients.where(F.col("fold") != fold))
-        scored.append(model.transform(clients.where(F.col("fold") == fold))
-                      .select("clientnum",
-                              vector_to_array("probability")[1].alias("churn_probability")))
-    return reduce(DataFrame.unionAll, scored)
+    fold = F.pmod(F.xxhash64("clientnum"), F.lit(folds))
+    clients = _stored(client_labels(customers, features).withColumn("fold", fold), "churn-clients")
+    score = F.coalesce(*(
+        F.when(F.col("fold") == k, _fitted_score(clients.where(F.col("fold") != k), features))
+        for k in range(folds)))
+    return clients.select("clientnum", score.alias("churn_probability"))
 
 
 def churn_lift_by_decile(customers: DataFrame, folds: int = 5, groups: int = 10) -> DataFrame:
@@ -87,57 +100,56 @@ def churn_lift_by_decile(customers: DataFrame, folds: int = 5, groups: int = 10)
             .withColumn("churn_rate", F.col("churned") / F.col("clients")))
 
 
-def _squared_distance(features, centre) -> "F.Column":
-    return reduce(lambda a, b: a + b, [(F.col(f) - F.lit(float(c))) ** 2 for f, c in zip(features, centre)])
+def _distances(features, centres) -> Column:
+    """Squared distance to each centre, in order."""
+    return F.array(*[reduce(lambda a, b: a + b, [
+        (F.col(f) - F.lit(float(c))) ** 2 for f, c in zip(features, centre)]) for centre in centres])
 
 
-def _nearest(features, centres) -> "F.Column":
-    """Index of the nearest centre (smallest index on ties), as one expression."""
-    options = [F.struct(_squared_distance(features, c).alias("d"), F.lit(j).alias("j"))
-               for j, c in enumerate(centres)]
-    return (F.least(*options) if len(options) > 1 else options[0]).getField("j")
+def _nearest(distances: Column) -> Column:
+    """Index of the nearest centre, the smallest index on ties."""
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def customer_segments(customers: DataFrame, k: int = 5, seed: int = 7,
-                      features=SEGMENT_FEATURES, max_rounds: int = 100) -> DataFrame:
+                      features=SEGMENT_FEATURES) -> DataFrame:
     """Assign customer rows to k segments of similar standardised credit and activity.
 
     Rows with any feature missing (NaN counts as missing) are left out. Spark
-    ML's k-means gives the starting centres; Lloyd rounds then continue until
-    each centre equals the mean of its own rows, so every row ends nearest to
-    its own segment's centre. A segment that empties is restarted at the row
-    farthest from its centre.
+    ML's k-means gives the starting centres. Segments are then rebuilt around
+    their means until no row is nearer to another segment's mean than to its
+    own. A segment that empties is restarted at the row farthest from its
+    centre; fewer distinct rows than segments are an error.
     """
     values = [nan_to_null(F.col(c).cast("double")).alias(c) for c in features]
     rows = customers.select("clientnum", *values).dropna(subset=list(features))
     moments = rows.agg(*[F.avg(c).alias(f"m_{c}") for c in features],
                        *[F.stddev_pop(c).alias(f"s_{c}") for c in features]).first()
     z_names = [f"z_{c}" for c in features]
-    scaled = rows.select("clientnum", *[
+    scaled = _stored(rows.select("clientnum", *[
         ((F.col(c) - F.lit(moments[f"m_{c}"])) / F.lit(moments[f"s_{c}"] or 1.0)).alias(z)
-        for c, z in zip(features, z_names)]).persist()
+        for c, z in zip(features, z_names)]), "segments")
 
     start = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="v").fit(
         VectorAssembler(inputCols=z_names, outputCol="v").transform(scaled))
     centres = [list(map(float, c)) for c in start.clusterCenters()]
-    for _ in range(max_rounds):
-        segment = _nearest(z_names, centres)
-        stats = {r["segment"]: r for r in scaled.groupBy(segment.alias("segment"))
-                 .agg(F.count(F.lit(1)).alias("n"), *[F.avg(z).alias(z) for z in z_names]).collect()}
-        new_centres = []
-        for j in range(k):
-            if j in stats:
-                new_centres.append([float(stats[j][z]) for z in z_names])
-            else:
-                far = (scaled.withColumn("segment", segment)
-                       .withColumn("d", F.sqrt(reduce(lambda a, b: a + b, [
-                           F.when(F.col("segment") == i, _squared_distance(z_names, c)).otherwise(0.0)
-                           for i, c in enumerate(centres)])))
-                       .orderBy(F.col("d").desc(), F.col("clientnum")).select(*z_names).first())
-                new_centres.append([float(far[z]) for z in z_names])
-        moved = max(abs(a - b) for old, new in zip(centres, new_centres) for a, b in zip(old, new))
-        stable = len(stats) == k and moved <= 1e-12
-        centres = new_centres
-        if stable:
-            break
-    return scaled.select("clientnum", _nearest(z_names, centres).cast("int").alias("segment"))
+    segment, means = None, False  # the segments whose means the centres are
+    while True:
+        distances = _distances(z_names, centres)
+        nearest = _nearest(distances)
+        own = F.get(distances, segment) if means else F.lit(float("inf"))
+        misplaced = F.count_if(own > F.array_min(distances) * (1 + 1e-9) + 1e-18)
+        stats = {r["segment"]: r for r in scaled.groupBy(nearest.alias("segment")).agg(
+            misplaced.alias("misplaced"), *[F.avg(z).alias(z) for z in z_names]).collect()}
+        if not any(r["misplaced"] for r in stats.values()):
+            return scaled.select("clientnum", segment.alias("segment"))
+        segment, means = nearest, len(stats) == k
+        if not means:
+            far = scaled.orderBy(F.array_min(distances).desc(), "clientnum").select(
+                F.array_min(distances).alias("distance"), *z_names).first()
+            if not far["distance"]:
+                raise ValueError(f"fewer distinct rows than {k} segments")
+            empty = min(set(range(k)) - set(stats))
+            centres[empty] = [float(far[z]) for z in z_names]
+            continue
+        centres = [[float(stats[j][z]) for z in z_names] for j in range(k)]

@@ -3,7 +3,8 @@
 `Window.orderBy` with no partitioning moves every row into one task. Here the
 rows are range-partitioned and sorted by Spark, each row gets its position
 inside its partition, and a per-partition offset (one small row per
-partition) turns it into a global rank.
+partition) turns it into a global rank. The sorted rows are stored first, so
+positions and partition sizes come from one and the same sort.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import new_work_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -24,6 +27,9 @@ def global_rank(df: DataFrame, *order: Column, name: str = "rank",
     ids = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
     ids = (ids.withColumn("_part", F.shiftright(F.col("_row_id"), _ROW_BITS))
            .withColumn("_pos", F.col("_row_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
+    folder = new_work_dir(df.sparkSession, "ranked")
+    ids.write.parquet(folder)
+    ids = df.sparkSession.read.parquet(folder)
     sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the window over it is tiny by construction.
     offsets = sizes.select(

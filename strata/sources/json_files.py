@@ -32,15 +32,26 @@ def _whole_files(spark: SparkSession, path: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("file"), "value"))
 
 
+def _only_document(text: Column, schema: str) -> Column:
+    """The one JSON document in a text; anything before or after it fails the job.
+
+    The parser stops after the first document. In brackets, all of the text has
+    to be an array, and a second document shows as a second element.
+    """
+    documents = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", _FAILFAST)
+    return F.when(F.size(documents) == 1, documents[0]).otherwise(
+        F.raise_error(F.lit("a text does not hold exactly one JSON document")))
+
+
 def _record_maps_from_arrays(files: DataFrame) -> DataFrame:
     return files.select("file", F.explode(
-        F.from_json("value", "array<map<string,string>>", _FAILFAST)).alias("record"))
+        _only_document(F.col("value"), "array<map<string,string>>")).alias("record"))
 
 
 def _record_maps_from_columns(files: DataFrame) -> DataFrame:
     """Column layout to one map per (file, row key); one shuffle regroups the cells."""
     by_header = files.select("file", F.explode(
-        F.from_json("value", "map<string,map<string,string>>", _FAILFAST)).alias("header", "cells"))
+        _only_document(F.col("value"), "map<string,map<string,string>>")).alias("header", "cells"))
     cells = by_header.select("file", "header", F.explode("cells").alias("row_key", "value"))
     return (cells.groupBy("file", "row_key")
             .agg(F.map_from_entries(F.collect_list(F.struct("header", "value"))).alias("record"))
@@ -48,10 +59,9 @@ def _record_maps_from_columns(files: DataFrame) -> DataFrame:
 
 
 def _record_maps_from_lines(lines: DataFrame) -> DataFrame:
-    """Blank lines are skipped; a malformed line fails the job."""
-    text = F.regexp_replace("value", r"\r$", "")
-    return (lines.withColumn("value", text).where(F.trim("value") != "")
-            .select("file", F.from_json("value", "map<string,string>", _FAILFAST).alias("record")))
+    """Lines of white space are skipped; any other line holds one record or fails the job."""
+    return (lines.where(F.col("value").rlike(r"\S"))
+            .select("file", _only_document(F.col("value"), "map<string,string>").alias("record")))
 
 
 def _integral(text: Column) -> Column:
@@ -117,7 +127,9 @@ def read_json_lines(spark: SparkSession, path: str, **options) -> DataFrame:
 def json_layout(text: Column) -> Column:
     """The layout of a whole file's text, found from its content; unknown fails."""
     start = F.substring(F.regexp_replace(text, r"^\s+", ""), 1, 1)
-    as_columns = F.from_json(text, "map<string,map<string,string>>")
+    # In brackets, so that a first line of {} doesn't pass for the whole file.
+    as_columns = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
+                             "array<map<string,map<string,string>>>")
     return (F.when(start == "[", F.lit(RECORDS))
             .when((start == "{") & as_columns.isNotNull(), F.lit(COLUMNS))
             .when(start == "{", F.lit(LINES))

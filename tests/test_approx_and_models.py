@@ -76,6 +76,30 @@ def test_global_rank_and_equal_groups_match_brute_force(spark):
     assert sizes == [11, 11, 11, 10, 10, 10, 10, 10, 10, 10]
 
 
+def test_global_rank_is_gapless_over_many_sorted_partitions(spark):
+    rows = spark.range(1_000_000).select(
+        "id", (F.xxhash64("id") % 1000).alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("wide"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "13"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        ranked = global_rank(rows, F.col("v").desc(), F.col("id"))
+        checks = ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert tuple(checks) == (1_000_000, 1, 1_000_000)
+
+
+def test_segments_need_as_many_distinct_rows(spark):
+    rows = spark.createDataFrame([(i, *[1.0] * 5) for i in range(20)],
+                                 "clientnum long, " + ", ".join(
+                                     f"{c} double" for c in modeling.SEGMENT_FEATURES))
+    with pytest.raises(ValueError, match="distinct rows"):
+        modeling.customer_segments(rows, k=3)
+
+
 def _auc(labels: np.ndarray, scores: np.ndarray) -> float:
     order = np.argsort(scores)
     ranks = np.empty(len(scores))

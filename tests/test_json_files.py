@@ -104,3 +104,34 @@ def test_fractional_integer_fails(spark):
     _write(folder, "a.json", json.dumps([{"clientnum": 1, "customer_age": 3.5}]))
     with pytest.raises((PySparkException, Py4JJavaError)):
         json_files.read_json_records(spark, folder).collect()
+
+
+# Deliberately broken deliveries, made up for these tests.
+@pytest.mark.parametrize("text", ['{"CLIENTNUM": 1}{"CLIENTNUM": 2}', '{"CLIENTNUM": 1} and more',
+                                  '{"CLIENTNUM": 1}, {"CLIENTNUM": 2}'])
+def test_a_line_with_more_than_a_record_fails(spark, text):
+    folder = _folder()
+    _write(folder, "a.json", text + "\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        json_files.read_json_lines(spark, folder).collect()
+
+
+def test_lines_of_white_space_are_no_records(spark):
+    folder = _folder()
+    _write(folder, "a.json", '{"CLIENTNUM": 1}\n\t\n  \r\n{"CLIENTNUM": 2}\r\n')
+    assert json_files.read_json_lines(spark, folder).count() == 2
+
+
+def test_a_second_array_in_a_file_fails(spark):
+    folder = _folder()
+    _write(folder, "a.json", '[{"CLIENTNUM": 1}]\n[{"CLIENTNUM": 2}]')
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        json_files.read_json_records(spark, folder).collect()
+
+
+def test_lines_that_begin_with_an_empty_record_are_still_lines(spark):
+    folder = _folder()
+    _write(folder, "a.json", '{}\n{"CLIENTNUM": null}\n{"CLIENTNUM": 2}\n')
+    _write(folder, "b.json", '[{"CLIENTNUM": 3}]')
+    found = [r.clientnum for r in json_files.read_json_any_layout(spark, folder).collect()]
+    assert sorted(found, key=str) == [2, 3, None, None]
