@@ -2,8 +2,10 @@
 
 The mean and the deviation of each segment of two vectors bound their
 distance from below, and so their inner product from above. Bounds over one
-segment, then over ever shorter ones, discard most pairs; exact products are
-taken for the survivors only, and no true neighbour is ever discarded.
+segment, then over ever shorter ones, discard candidates that no query at hand
+can want; exact products are taken for the survivors only, and no true
+neighbour is ever discarded. How much is discarded depends on the vectors:
+where all their components vary alike, the bounds are loose and most survive.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that meet in one block of the search.
-CANDIDATE_BLOCK, QUERY_BLOCK = 2048, 4096
+CANDIDATE_BLOCK, QUERY_BLOCK = 8192, 4096
 #: Segments, coarse to fine.
 RESOLUTIONS = (1, 4, 16)
 QUERIES_AT_ONCE = 256
@@ -49,33 +51,42 @@ def segment_features(vectors: np.ndarray, segments: int) -> np.ndarray:
 def block_top_k(query_ids: np.ndarray, queries: np.ndarray, vec_ids: np.ndarray,
                 vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query id, vec_id and score of at least the k best candidates of each query."""
+    largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0)
+    if float(largest) * vectors.shape[1] < 1 << 52:  # whole numbers that floats hold exactly
+        queries, vectors = queries.astype(np.float64), vectors.astype(np.float64)
     levels = [s for s in RESOLUTIONS if s < vectors.shape[1]] or [1]
-    sides = [(segment_features(queries, s), segment_features(vectors, s).T) for s in levels]
+    sides = [(segment_features(queries, s), segment_features(vectors, s)) for s in levels]
     found = []
     for at in range(0, len(query_ids), QUERIES_AT_ONCE):
         rows = slice(at, at + QUERIES_AT_ONCE)
-        bounds = [(q[rows] @ v) for q, v in sides]
-        own = query_ids[rows, None] == vec_ids[None, :]
-        best = bounds[-1]
-        best[own] = -np.inf
-        # The k candidates of the highest bounds give a score that the others must reach.
-        if len(vec_ids) > k + 1:
-            likely = np.argpartition(-best, k, axis=1)[:, :k]
-            least = np.einsum("qd,qkd->qk", queries[rows], vectors[likely]).min(axis=1)[:, None]
+        alive = np.arange(len(vec_ids))
+        # The k candidates that look best at the coarsest level, and one for the
+        # query itself, give a score that each other has to be able to reach.
+        for level, (query_side, vector_side) in enumerate(sides):
+            bounds = query_side[rows] @ vector_side[alive].T
+            if level == 0 and len(vec_ids) > k + 1:
+                likely = np.argpartition(-bounds, k, axis=1)[:, :k + 1]
+                products = np.einsum("qd,qkd->qk", queries[rows], vectors[likely])
+                own = vec_ids[likely] == query_ids[rows, None]
+                least = np.where(own, np.inf, products).min(axis=1)[:, None]
+            elif level == 0:
+                break
+            # Scores are whole numbers, so half of one covers the bounds' rounding.
+            reachable = bounds * (1 + 1e-12) >= least - 0.5
+            alive = alive[reachable.any(axis=0)]
+        scores = queries[rows] @ vectors[alive].T
+        own = query_ids[rows, None] == vec_ids[None, alive]
+        scores[own] = np.iinfo(np.int64).min
+        if len(alive) > k:
+            enough = scores >= np.partition(scores, len(alive) - k, axis=1)[:, [len(alive) - k]]
         else:
-            least = np.full((len(best), 1), -np.inf)
-        alive = ~own
-        for bound in bounds:  # scores are whole numbers: half of one covers rounding
-            alive &= bound * (1 + 1e-12) + 0.5 >= least
-        query, candidate = np.nonzero(alive)
-        scores = np.concatenate([np.zeros(0, np.int64)] + [
-            np.einsum("pd,pd->p", queries[rows][query[i:i + 100_000]],
-                      vectors[candidate[i:i + 100_000]])
-            for i in range(0, len(query), 100_000)])
+            enough = np.ones(scores.shape, dtype=bool)
+        query, candidate = np.nonzero(enough & ~own)
+        scores = scores[query, candidate].astype(np.int64)
+        candidate = alive[candidate]
         order = np.lexsort((vec_ids[candidate], -scores, query))
         query, candidate, scores = query[order], candidate[order], scores[order]
-        rank = np.arange(len(query)) - np.searchsorted(query, query)
-        top = rank < k
+        top = np.arange(len(query)) - np.searchsorted(query, query) < k
         found.append((query_ids[rows][query[top]], vec_ids[candidate[top]], scores[top]))
     return tuple(np.concatenate(column) for column in zip(*found))
 
