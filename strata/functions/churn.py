@@ -15,6 +15,8 @@ HIGH_RISK_UTILIZATION = 0.1
 HIGH_RISK_INACTIVE_MONTHS = 2
 MEDIUM_RISK_UTILIZATION = 0.2
 HIGH_RISK, MEDIUM_RISK, LOW_RISK = "High Risk", "Medium Risk", "Low Risk"
+# From the lowest tier to the highest.
+RISK_ORDER = (LOW_RISK, MEDIUM_RISK, HIGH_RISK)
 
 
 def churn_flag(attrition_flag: Column) -> Column:

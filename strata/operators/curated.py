@@ -24,13 +24,26 @@ def bank_customers(raw_bank: DataFrame) -> DataFrame:
     return raw_bank.select(*columns)
 
 
-def coffee_sales(raw_coffee: DataFrame, layout: str = FIXED_LAYOUT) -> DataFrame:
+def update_customers(customers: DataFrame, later: DataFrame) -> DataFrame:
+    """Curated customers with every client of `later` replaced by the rows there.
+
+    Rows without a client number count as one client. Repeated rows stay as
+    the delivery they come from holds them.
+    """
+    replaced = later.select(F.col("clientnum").alias("_client"))
+    kept = customers.join(replaced, F.col("clientnum").eqNullSafe(F.col("_client")), "left_anti")
+    return kept.unionByName(later)
+
+
+def coffee_sales(raw_coffee: DataFrame, layout: str = FIXED_LAYOUT,
+                 keep: dict[str, str] | None = None) -> DataFrame:
     """Curated sales lines: decoded product code, imputed price, line total.
 
     Rows need an order ID and an order date (an empty ID passes). The code is
     read exactly as stored. With `layout="delimited"`, roast and size come from
     the hyphen-separated parts of codes such as 'R-M-1'. The raw coffee_type,
-    roast_type, size and sales are recomputed, never trusted.
+    roast_type, size and sales are recomputed, never trusted. `keep` adds raw
+    columns as they are, under new names: {"workbook_sales": "sales"}.
     """
     product = F.col("product_id")
     if layout == FIXED_LAYOUT:
@@ -50,5 +63,6 @@ def coffee_sales(raw_coffee: DataFrame, layout: str = FIXED_LAYOUT) -> DataFrame
             size.alias("size"),
             price.alias("unit_price"),
             products.line_sales(price, F.col("quantity")).alias("sales"),
+            *[F.col(source).alias(name) for name, source in (keep or {}).items()],
         )
     )

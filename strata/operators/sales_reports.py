@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import products
+from strata.functions.values import strip_space
 from strata.operators.business import DAILY_REPORT_MEASURES
 
 
@@ -73,3 +74,28 @@ def price_imputation_summary(raw_coffee: DataFrame) -> DataFrame:
             .select("coffee_type", "lines", "imputed_lines",
                     (F.col("imputed_lines") / F.col("lines")).alias("imputed_share"),
                     "nonpositive_price_lines"))
+
+
+def sales_by_country(sales: DataFrame) -> DataFrame:
+    """Sales per country, ignoring case and surrounding white space.
+
+    `sales` carries each line's country as written. `spellings` and
+    `main_spelling_lines` show how far the spellings would split the group.
+    """
+    per_spelling = (sales.groupBy("country")
+                    .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales")))
+    return (per_spelling.groupBy(F.lower(strip_space(F.col("country"))).alias("country"))
+            .agg(F.sum("lines").alias("lines"), F.sum("sales").alias("total_sales"),
+                 F.count(F.lit(1)).alias("spellings"), F.max("lines").alias("main_spelling_lines")))
+
+
+def workbook_sales_reconciliation(sales: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Per month, the line totals typed in the workbooks against the computed ones.
+
+    A line differs if the two are more than `tolerance` apart or one is missing.
+    """
+    typed, computed = F.col("workbook_sales"), F.col("sales")
+    differs = F.coalesce(F.abs(typed - computed) > tolerance, typed.isNull() != computed.isNull())
+    return (sales.groupBy(F.trunc("order_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum(typed).alias("workbook_sales"),
+                 F.sum(computed).alias("total_sales"), F.count_if(differs).alias("differing_lines")))

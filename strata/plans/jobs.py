@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import business, curated, raw
 from strata.plans import layers as L
-from strata.plans.tables import (append_rows, counts_frame, publish_view, replace_table,
-                                 reset_table, row_count)
+from strata.plans.tables import (TableVersion, all_or_none, append_rows, counts_frame,
+                                 publish_view, replace_table, reset_table, row_count,
+                                 show_version, write_version)
 from strata.schemas import RAW_BANK_SCHEMA, RAW_COFFEE_SCHEMA
 from strata.sources.tables import SourceFolder
 
@@ -63,17 +64,24 @@ def raw_ingest(spark: SparkSession, layers: L.Layers, deliveries: Deliveries,
     return counts_frame(spark, [(L.BANK_RAW, bank_rows), (L.COFFEE_RAW, coffee_rows)])
 
 
-def rebuild_curated(spark: SparkSession, layers: L.Layers, on_step: Step = _no_step) -> DataFrame:
-    """Replace both curated tables from the raw tables; raw stays untouched."""
-    customers = replace_table(
-        spark, layers, curated.bank_customers(spark.table(layers.table(L.BANK_RAW))),
-        L.BANK_CUSTOMERS)
+def _write_curated(spark: SparkSession, layers: L.Layers, on_step: Step) -> list[TableVersion]:
+    """New versions of both curated tables, from the raw tables, not shown yet."""
+    customers = write_version(curated.bank_customers(spark.table(layers.table(L.BANK_RAW))),
+                              layers, L.BANK_CUSTOMERS)
     on_step("bank_customers")
-    sales = replace_table(
-        spark, layers, curated.coffee_sales(spark.table(layers.table(L.COFFEE_RAW))),
-        L.COFFEE_SALES)
+    sales = write_version(curated.coffee_sales(spark.table(layers.table(L.COFFEE_RAW))),
+                          layers, L.COFFEE_SALES)
     on_step("coffee_sales")
-    return counts_frame(spark, [(L.BANK_CUSTOMERS, customers), (L.COFFEE_SALES, sales)])
+    return [customers, sales]
+
+
+def rebuild_curated(spark: SparkSession, layers: L.Layers) -> DataFrame:
+    """Replace both curated tables from the raw tables, or neither; raw stays untouched."""
+    versions = _write_curated(spark, layers, _no_step)
+    with all_or_none(spark, layers, CURATED_TABLES):
+        for version in versions:
+            show_version(spark, layers, version)
+    return counts_frame(spark, [(v.relation, v.rows) for v in versions])
 
 
 def publish_business_views(spark: SparkSession, layers: L.Layers, on_step: Step = _no_step) -> None:
@@ -86,6 +94,19 @@ def publish_business_views(spark: SparkSession, layers: L.Layers, on_step: Step
     on_step("customer_churn_risk")
 
 
+def apply_bank_delivery(spark: SparkSession, layers: L.Layers, delivery: DataFrame) -> int:
+    """Bring the curated bank customers up to date with a later delivery.
+
+    Clients of the delivery take its rows in place of their own, all others
+    stay. Applying a delivery again changes nothing. Returns the table's rows.
+    """
+    later = curated.bank_customers(raw.bank_raw_rows(delivery))
+    return replace_table(spark, layers, curated.update_customers(
+        spark.table(layers.table(L.BANK_CUSTOMERS)), later), L.BANK_CUSTOMERS)
+
+
+CURATED_TABLES = (L.BANK_CUSTOMERS, L.COFFEE_SALES)
+BUSINESS_VIEWS = (L.DAILY_SALES_REPORT, L.CUSTOMER_CHURN_RISK)
 REFRESH_RELATIONS = (L.BANK_RAW, L.COFFEE_RAW, L.BANK_CUSTOMERS, L.COFFEE_SALES,
                      L.DAILY_SALES_REPORT, L.CUSTOMER_CHURN_RISK)
 
@@ -95,19 +116,24 @@ def full_refresh(spark: SparkSession, layers: L.Layers, deliveries: Deliveries,
     """Rebuild every layer from the deliveries.
 
     Creates the layers if absent, resets both raw tables to empty typed tables,
-    loads raw, replaces the curated tables and publishes the views. It stops at
-    the first error, before curated tables or views are touched, so they keep
-    the rows of the last successful run. Running it again gives the same
-    tables; raw rows are never doubled. `on_step` is called with the name of
-    each finished step (for progress reporting).
+    loads raw and writes new versions of the curated tables. Only then are both
+    tables switched to them and the views published; if anything fails or stops
+    before the end, tables and views stay as the last finished run left them. A
+    process killed within the switch itself, which only changes catalog
+    entries, can leave some of them switched; the next run sets all of them.
+    Running again gives the same tables; raw rows are never doubled. `on_step`
+    is called with the name of each finished step (for progress reporting).
     """
     L.create_layers(spark, layers)
     on_step("layers")
     reset_raw_tables(spark, layers)
     on_step("reset")
     raw_ingest(spark, layers, deliveries, on_step)
-    rebuild_curated(spark, layers, on_step)
-    publish_business_views(spark, layers, on_step)
+    versions = _write_curated(spark, layers, on_step)
+    with all_or_none(spark, layers, CURATED_TABLES, BUSINESS_VIEWS):
+        for version in versions:
+            show_version(spark, layers, version)
+        publish_business_views(spark, layers, on_step)
     return relation_counts(spark, layers, REFRESH_RELATIONS)
 
 

@@ -20,6 +20,7 @@ BANK_RAW = f"{RAW}.bank_churners_raw"
 COFFEE_RAW = f"{RAW}.coffee_sales_raw"
 BANK_CUSTOMERS = f"{CURATED}.bank_customers"
 COFFEE_SALES = f"{CURATED}.coffee_sales"
+COFFEE_CUSTOMERS = f"{CURATED}.coffee_customers"
 DAILY_SALES_REPORT = f"{BUSINESS}.daily_sales_report"
 CUSTOMER_CHURN_RISK = f"{BUSINESS}.customer_churn_risk"
 COFFEE_QUARANTINE = f"{CURATED}.coffee_quarantine"

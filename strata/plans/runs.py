@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.headers import header_report
-from strata.operators import (approx, audits, business, curated, customer_reports, date_audits,
-                              modeling, raw, sales_reports)
+from strata.operators import (approx, audits, business, coffee_customers, curated, customer_reports,
+                              date_audits, deliveries, modeling, raw, sales_reports)
 from strata.plans import jobs
 from strata.plans import layers as L
 from strata.plans.tables import append_rows, publish_view, replace_table, reset_table
@@ -31,9 +31,10 @@ def _deliveries(spark: SparkSession, folder: str) -> jobs.Deliveries:
     return jobs.Deliveries.from_folder(spark, folder)
 
 
-def curated_sales_rows(spark: SparkSession, folder: str, layout: str = curated.FIXED_LAYOUT) -> DataFrame:
+def curated_sales_rows(spark: SparkSession, folder: str, layout: str = curated.FIXED_LAYOUT,
+                       keep: dict[str, str] | None = None) -> DataFrame:
     """Curated sales lines computed straight from the deliveries, nothing stored."""
-    return curated.coffee_sales(jobs.raw_coffee_rows(_deliveries(spark, folder)), layout)
+    return curated.coffee_sales(jobs.raw_coffee_rows(_deliveries(spark, folder)), layout, keep)
 
 
 def curated_customer_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +42,11 @@ def curated_customer_rows(spark: SparkSession, folder: str) -> DataFrame:
     return curated.bank_customers(raw.bank_raw_rows(_deliveries(spark, folder).bank))
 
 
+def _both_bank_deliveries(spark: SparkSession, folder: str) -> list[DataFrame]:
+    source = SourceFolder(spark, folder)
+    return [curated.bank_customers(raw.bank_raw_rows(df)) for df in (source.bank(), source.bank_update())]
+
+
 # Raw layer -----------------------------------------------------------------
 
 def run_ingest_bank_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,6 +139,42 @@ def run_coffee_sales_delimited(spark: SparkSession, folder: str) -> DataFrame:
     return curated_sales_rows(spark, folder, curated.DELIMITED_LAYOUT)
 
 
+def run_apply_bank_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated customers, with the churn risk view over them, after the later delivery."""
+    layers = _bank_lane(spark, folder)
+    publish_view(spark, layers, L.CUSTOMER_CHURN_RISK,
+                 business.customer_churn_risk_sql(layers.table(L.BANK_CUSTOMERS)))
+    jobs.apply_bank_delivery(spark, layers, SourceFolder(spark, folder).bank_update())
+    return spark.table(layers.table(L.BANK_CUSTOMERS))
+
+
+def replace_sales_columns(spark: SparkSession, layers: L.Layers) -> DataFrame:
+    """Replace curated sales by a version with country and quantity, without roast and size."""
+    sales = curated.coffee_sales(spark.table(layers.table(L.COFFEE_RAW)),
+                                 keep={"country": "country", "quantity": "quantity"})
+    replace_table(spark, layers, sales.select("order_id", "order_date", "customer_id", "country",
+                                              "coffee_type", "quantity", "unit_price", "sales"),
+                  L.COFFEE_SALES)
+    return spark.table(layers.table(L.COFFEE_SALES))
+
+
+def run_replace_curated_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated sales after a change of columns under the published daily report."""
+    layers = _coffee_lane(spark, folder)
+    publish_view(spark, layers, L.DAILY_SALES_REPORT,
+                 business.daily_sales_report_sql(layers.table(L.COFFEE_SALES)))
+    return replace_sales_columns(spark, layers)
+
+
+def run_coffee_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the curated customer table from the order lines and return it."""
+    layers = L.Layers.fresh(spark)
+    L.create_layers(spark, layers)
+    rows = coffee_customers.coffee_customers(jobs.raw_coffee_rows(_deliveries(spark, folder)))
+    replace_table(spark, layers, rows, L.COFFEE_CUSTOMERS)
+    return spark.table(layers.table(L.COFFEE_CUSTOMERS))
+
+
 # Whole-pipeline jobs -----------------------------------------------------------
 
 def run_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,6 +243,28 @@ def run_top_customers_by_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales_reports.top_customers_by_sales(curated_sales_rows(spark, folder))
 
 
+def run_coffee_sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.sales_by_country(
+        curated_sales_rows(spark, folder, keep={"country": "country"}))
+
+
+def run_workbook_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.workbook_sales_reconciliation(
+        curated_sales_rows(spark, folder, keep={"workbook_sales": "sales"}))
+
+
+def run_customer_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return coffee_customers.retention_by_cohort(curated_sales_rows(spark, folder))
+
+
+def run_bank_curated_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.curated_drift(*_both_bank_deliveries(spark, folder))
+
+
+def run_churn_risk_followup(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.churn_risk_followup(*_both_bank_deliveries(spark, folder))
+
+
 def run_price_imputation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return sales_reports.price_imputation_summary(jobs.raw_coffee_rows(_deliveries(spark, folder)))
 

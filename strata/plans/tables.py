@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +15,21 @@ from strata.operators.conform import conform
 from strata.plans.layers import Layers
 
 
-def read_table(spark: SparkSession, layers: Layers, relation: str) -> DataFrame:
-    return spark.table(layers.table(relation))
-
-
 def _exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
 def reset_table(spark: SparkSession, layers: Layers, relation: str, schema: T.StructType) -> None:
-    """Leave `relation` empty with the declared schema, whatever was there."""
+    """Leave `relation` empty with the declared schema, whatever was there.
+
+    The table also reads the sub-folders of its location, where streams put
+    their micro-batches.
+    """
     name = layers.table(relation)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     (spark.createDataFrame([], schema).write.mode("overwrite").format("parquet")
-     .option("path", layers.location(relation)).saveAsTable(name))
+     .option("path", layers.location(relation)).option("recursiveFileLookup", True)
+     .saveAsTable(name))
 
 
 def append_rows(spark: SparkSession, layers: Layers, df: DataFrame, relation: str,
@@ -46,24 +50,99 @@ def append_rows(spark: SparkSession, layers: Layers, df: DataFrame, relation: st
     return int(observed.get["rows"])
 
 
-def replace_table(spark: SparkSession, layers: Layers, df: DataFrame, relation: str) -> int:
-    """Replace `relation` by the rows of `df`; returns the rows written.
+@dataclass(frozen=True)
+class TableVersion:
+    """Rows written for a table but not yet shown under its name."""
 
-    The data is written to a folder no reader uses, and only then is the
-    catalog entry pointed at it, so readers see the previous rows or the new
-    ones, never a part. While the write runs the previous table stays intact.
-    """
-    name = layers.table(relation)
-    version = f"{layers.location(relation)}/v-{uuid.uuid4().hex[:16]}"
+    relation: str
+    location: str
+    schema: T.StructType
+    rows: int
+
+
+def write_version(df: DataFrame, layers: Layers, relation: str) -> TableVersion:
+    """Write `df` as the next version of `relation`, in a folder no reader uses."""
+    location = f"{layers.location(relation)}/v-{uuid.uuid4().hex[:16]}"
     observed = Observation(f"replace_{relation}".replace(".", "_"))
     df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists") \
-        .parquet(version)
-    if _exists(spark, name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+        .parquet(location)
+    return TableVersion(relation, location, df.schema, int(observed.get["rows"]))
+
+
+def _column_types(schema: T.StructType) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
+def _show(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
+    """Point the catalog entry `name` at `location`.
+
+    With the same columns this is one change of the entry. With other columns
+    the entry is made anew, and readers find no table for that moment.
+    """
+    if _exists(spark, name) and _column_types(spark.table(name).schema) == _column_types(schema):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
-    return int(observed.get["rows"])
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+
+
+def _detail(spark: SparkSession, name: str, key: str) -> str:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == key)
+    return details.first()["data_type"]
+
+
+@contextmanager
+def all_or_none(spark: SparkSession, layers: Layers, tables: Iterable[str], views: Iterable[str] = ()):
+    """Undo every change of the named catalog entries if the block fails.
+
+    Tables are pointed back at the versions they showed and views get their
+    old text; what did not exist before is taken out of the catalog again.
+    """
+    tables = [layers.table(t) for t in tables]
+    views = [layers.table(v) for v in views]
+    old_tables = {n: (_detail(spark, n, "Location"), spark.table(n).schema)
+                  for n in tables if _exists(spark, n)}
+    old_views = {n: _detail(spark, n, "View Text") for n in views if _exists(spark, n)}
+    try:
+        yield
+    except BaseException:
+        for name in tables:
+            if name in old_tables:
+                _show(spark, name, *old_tables[name])
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+        for name in views:
+            if name in old_views:
+                spark.sql(f"CREATE OR REPLACE VIEW {name} AS {old_views[name]}")
+            else:
+                spark.sql(f"DROP VIEW IF EXISTS {name}")
+        raise
+
+
+def show_version(spark: SparkSession, layers: Layers, version: TableVersion) -> None:
+    """Show a written version under its table's name, with the version's columns."""
+    _show(spark, layers.table(version.relation), version.location, version.schema)
+
+
+def replace_table(spark: SparkSession, layers: Layers, df: DataFrame, relation: str) -> int:
+    """Replace `relation` by the rows and columns of `df`; returns the rows written.
+
+    The previous version stays in place while the new one is written, so `df`
+    may read the table it replaces, and readers never see a part of the rows.
+    """
+    version = write_version(df, layers, relation)
+    show_version(spark, layers, version)
+    return version.rows
+
+
+def append_batch(spark: SparkSession, layers: Layers, df: DataFrame, relation: str,
+                 batch: str) -> None:
+    """Append `df` as the batch named `batch`; appending that batch again replaces it."""
+    name = layers.table(relation)
+    conform(df, spark.table(name).schema).write.mode("overwrite") \
+        .parquet(f"{layers.location(relation)}/{batch}")
+    spark.sql(f"REFRESH TABLE {name}")
 
 
 def publish_view(spark: SparkSession, layers: Layers, relation: str, select_sql: str) -> None:

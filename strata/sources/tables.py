@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 BANK_TABLE = "bank_churners"
+BANK_UPDATE_TABLE = "bank_churners_update"
 COFFEE_SERIAL_TABLE = "coffee_orders"
 COFFEE_TEXT_TABLE = "coffee_orders_text"
 FEED_TABLE = "coffee_order_feed"
@@ -30,6 +31,10 @@ class SourceFolder:
     def bank(self) -> DataFrame:
         return self.table(BANK_TABLE)
 
+    def bank_update(self) -> DataFrame:
+        """A later delivery of the same kind of bank records."""
+        return self.table(BANK_UPDATE_TABLE)
+
     def coffee_serial(self) -> DataFrame:
         """Order lines whose order date is a spreadsheet serial number."""
         return self.table(COFFEE_SERIAL_TABLE)

@@ -7,9 +7,10 @@ import math
 
 import duckdb
 
-from strata.sources.tables import BANK_TABLE, COFFEE_SERIAL_TABLE, COFFEE_TEXT_TABLE, FEED_TABLE
+from strata.sources.tables import (BANK_TABLE, BANK_UPDATE_TABLE, COFFEE_SERIAL_TABLE, COFFEE_TEXT_TABLE,
+                                   FEED_TABLE)
 
-TABLES = (BANK_TABLE, COFFEE_SERIAL_TABLE, COFFEE_TEXT_TABLE, FEED_TABLE)
+TABLES = (BANK_TABLE, BANK_UPDATE_TABLE, COFFEE_SERIAL_TABLE, COFFEE_TEXT_TABLE, FEED_TABLE)
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
