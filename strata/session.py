@@ -5,10 +5,30 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+PACKAGE_ARCHIVE = "strata-package.zip"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per session.
+
+    Tasks that run Python import it by name, which works only where it is
+    installed or, as after this call, shipped with the job.
+    """
+    context = spark.sparkContext
+    if any(path.endswith(f"/{PACKAGE_ARCHIVE}") for path in context.listFiles):
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="strata-package-")) / PACKAGE_ARCHIVE
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as packed:
+        for source in sorted(package.rglob("*.py")):
+            packed.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
 
 
 def build_session(master: str = "local[*]", app_name: str = "strata",
