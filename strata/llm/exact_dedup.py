@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.hot_groups import join_group
+from strata.session import new_work_dir
+
 #: Bytes that the rolling hash looks at; chunks are longer, so only their own text counts.
 WINDOW = 32
 SHORTEST, LONGEST = 2048, 65536
@@ -114,10 +117,12 @@ def find_copies(docs: DataFrame, digest_bytes: int = 16) -> DataFrame:
         if digest_bytes >= MOST_DIGEST_BYTES:
             raise ValueError("two different chunks have the same 64-byte digest")
         digest_bytes = min(2 * digest_bytes, MOST_DIGEST_BYTES)
-    recipes = chunk_recipes(docs, digest_bytes)
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "exact-dedup")
+    chunk_recipes(docs, digest_bytes).write.parquet(folder)
+    recipes = spark.read.parquet(folder)
     groups = recipes.groupBy("recipe").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return recipes.join(groups, "recipe").select(
+    return join_group(recipes, groups, "recipe", "group_size").select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
