@@ -9,10 +9,10 @@ Where two languages come out nearly alike the document is rejected.
 from __future__ import annotations
 
 import functools
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ PIECE_BYTES = 2048
 LEVEL = 3
 #: Least share by which the runner-up's result must be larger.
 LEAST_MARGIN = 0.003
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def learn_dictionaries(labelled: DataFrame, seed: int = 0) -> dict[str, bytes]:
