@@ -52,6 +52,23 @@ def test_near_copies_are_grouped_and_others_are_not(spark):
     assert [found[n + k] - n for k in range(5)] == [0, 0, 2, 3, 3]
 
 
+def test_near_copies_among_documents_that_share_most_words(spark):
+    """A passage of 200 words fills the bands with documents that are no copies."""
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choices("abcdefghijkl", k=6))
+    passage, rows = [word() for _ in range(200)], []
+    for pair in range(100):
+        words = [word() for _ in range(40)]
+        changed = list(words)
+        for place in (6, 15, 24, 33):
+            changed[place] = word()
+        rows += [(2 * pair, " ".join(passage + words)), (2 * pair + 1, " ".join(passage + changed))]
+    found = near_dedup.find_groups(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    group = {r.doc_id: r.group_id for r in found.collect()}
+    assert all(group[i] in (i, i - i % 2) for i in range(200))
+    assert sum(group[i] != i for i in range(1, 200, 2)) >= 99  # sampling may miss a pair
+
+
 def test_near_copies_of_no_rows(spark):
     assert near_dedup.find_groups(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
