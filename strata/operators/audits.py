@@ -95,35 +95,30 @@ def bank_repeated_clients(bank: DataFrame) -> DataFrame:
 def bank_quality_report(bank: DataFrame) -> DataFrame:
     """Repeated, conflicting and incomplete bank records, one row per check.
 
-    Everything comes from one grouping of identical rows: each distinct row
-    carries its copy count, so per-row checks are weighted sums over it.
+    The table is read once: identical rows are grouped first, with their number
+    of copies, then the distinct rows of each client, then all clients.
     """
     bank = normalize_headers(bank)
-    rows = bank.groupBy(*bank.columns).count()
-    copies = F.col("count")
-
-    def weighted(condition):
-        return F.sum(F.when(condition, copies).otherwise(F.lit(0)))
-
     utilization = F.col("avg_utilization_ratio")
-    row_metrics = rows.agg(
-        F.sum(copies).alias("rows_read"),
-        F.sum(copies - 1).alias("repeated_rows"),
-        weighted(~F.coalesce(F.col("attrition_flag").isin(*RETAINED_AND_CHURNED), F.lit(False)))
-        .alias("nonstandard_label"),
-        weighted(utilization.isNull() | F.isnan(utilization)).alias("null_utilization"),
-        weighted(F.col("months_inactive_12_mon").isNull()).alias("null_inactivity"),
-        weighted(F.col("customer_age").isNull()).alias("null_age"),
-    )
-    client_metrics = (rows.groupBy("clientnum").agg(F.count(F.lit(1)).alias("versions"))
-                      .agg(F.count(F.lit(1)).alias("distinct_clients"),
-                           F.count_if(F.col("versions") >= 2).alias("conflicting_clients")))
-    return (_checks_frame(row_metrics, ["rows_read"])
-            .unionAll(_checks_frame(client_metrics, ["distinct_clients"]))
-            .unionAll(_checks_frame(row_metrics, ["repeated_rows"]))
-            .unionAll(_checks_frame(client_metrics, ["conflicting_clients"]))
-            .unionAll(_checks_frame(row_metrics, ["nonstandard_label", "null_utilization",
-                                                  "null_inactivity", "null_age"])))
+    incomplete = {
+        "nonstandard_label": ~F.coalesce(F.col("attrition_flag").isin(*RETAINED_AND_CHURNED), F.lit(False)),
+        "null_utilization": utilization.isNull() | F.isnan(utilization),
+        "null_inactivity": F.col("months_inactive_12_mon").isNull(),
+        "null_age": F.col("customer_age").isNull(),
+    }
+    copies = F.col("count")
+    clients = bank.groupBy(*bank.columns).count().groupBy("clientnum").agg(
+        F.sum(copies).alias("rows"), F.count(F.lit(1)).alias("versions"),
+        *[F.sum(F.when(condition, copies).otherwise(F.lit(0))).alias(name)
+          for name, condition in incomplete.items()])
+    metrics = clients.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_read"),
+        F.count(F.lit(1)).alias("distinct_clients"),
+        F.coalesce(F.sum(F.col("rows") - F.col("versions")), F.lit(0)).alias("repeated_rows"),
+        F.count_if(F.col("versions") >= 2).alias("conflicting_clients"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in incomplete])
+    return _checks_frame(metrics, ["rows_read", "distinct_clients", "repeated_rows",
+                                   "conflicting_clients", *incomplete])
 
 
 def duplicate_order_lines(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from strata.operators import business, curated, raw, sales_reports
+from strata.operators import audits, business, curated, raw, sales_reports
 from strata.plans import jobs
 from strata.sources.tables import SourceFolder
 
@@ -45,3 +45,8 @@ def test_top_customers_uses_per_task_top_k(spark, small_folder):
     sales = curated.coffee_sales(jobs.raw_coffee_rows(jobs.Deliveries.from_folder(spark, small_folder)))
     plan = _plan(sales_reports.top_customers_by_sales(sales))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_bank_audit_reads_its_table_once(spark, small_folder):
+    plan = _plan(audits.bank_quality_report(SourceFolder(spark, small_folder).bank()))
+    assert plan.count("FileScan") == plan.count("Scan") == 1
