@@ -69,6 +69,21 @@ def test_near_copies_among_documents_that_share_most_words(spark):
     assert sum(group[i] != i for i in range(1, 200, 2)) >= 99  # sampling may miss a pair
 
 
+def test_edited_copies_that_are_only_like_their_original(spark):
+    """Made-up texts: 50 copies, each edited elsewhere, of one original."""
+    draw = random.Random(11)
+    word = lambda: "".join(draw.choices("abcdefghijkl", k=6))
+    original = [word() for _ in range(600)]
+    rows = [(25, " ".join(original))]
+    for copy in [*range(25), *range(26, 51)]:
+        changed = list(original)
+        for place in draw.sample(range(0, 600, 6), 10):
+            changed[place] = word()
+        rows.append((copy, " ".join(changed)))
+    found = near_dedup.find_groups(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.group_id for r in found.collect()} == {0}
+
+
 def test_near_copies_of_no_rows(spark):
     assert near_dedup.find_groups(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
