@@ -1,7 +1,7 @@
 """Licences of files: notices found by TF-IDF cosine, and inheritance by directory.
 
 Sentences of a file that may state a licence are compared with templates of
-licence notices. A file without a notice of its own takes the licence of the
+licence notices; the words for its name, version and variant must fit too. A file without a notice of its own takes the licence of the
 nearest licence file in its directory or one above it.
 """
 
@@ -10,34 +10,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Notices that files carry, and opening words of the licence texts themselves.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
-                   "Apache License Version 2.0, January 2004"],
-    "MIT": ["Released under the MIT License", "The MIT License (MIT)",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "GNU General Public License Version 3, 29 June 2007",
-                "This program is free software: you can redistribute it and/or modify it under "
-                "the terms of the GNU General Public License"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without "
-                     "modification, are permitted provided that the following conditions are met",
-                     "Licensed under the BSD 3-Clause License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
-                     "Creative Commons Attribution-NonCommercial 4.0 International"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International"],
-    "Proprietary": ["All rights reserved"],
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of "
+        "the GNU {0}General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License, or (at your option) any later version")
+_CC = {"": "", "-SA": "-ShareAlike", "-ND": "-NoDerivatives", "-NC": "-NonCommercial",
+       "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}
+#: Licences with versions: the versions, words that name the licence, and notices.
+VERSIONED = {
+    "Apache": ("1.0 1.1 2.0", r"\bapache", [
+        "Licensed under the Apache License, Version", "Apache License Version, January"]),
+    "MPL": ("1.0 1.1 2.0", r"\bmozilla|\bmpl", [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+        "Mozilla Public License Version", "Licensed under the MPL"]),
+    "EPL": ("1.0 2.0", r"\beclipse|\bepl", [
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License", "Eclipse Public License - v", "Licensed under the EPL"]),
+} | {
+    f"{short}GPL": (versions, rf"\bgnu\b|\b{short}gpl", [
+        _GNU.format(word), f"This work is licensed under the GNU {word}General Public License, version",
+        f"GNU {word}General Public License Version, June", f"Licensed under the {short}GPL",
+        f"Licensed under the {short}GPLv3"])
+    for short, word, versions in [("", "", "1.0 2.0 3.0"), ("L", "Lesser ", "2.0 2.1 3.0"),
+                                  ("A", "Affero ", "1.0 3.0")]
+} | {
+    f"CC-BY{short}": ("1.0 2.0 2.5 3.0 4.0", r"creative commons|\bcc\b", [
+        f"Licensed under CC BY{short}", f"Creative Commons Attribution{word} International",
+        f"This work is licensed under a Creative Commons Attribution{word} International License"])
+    for short, word in _CC.items()
 }
+#: Licences without versions: words that a notice must have, and notices.
+UNVERSIONED = {
+    "MIT": (r"\bmit\b|free of charge", [
+        "Released under the MIT License", "The MIT License (MIT)", "MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        "software and associated documentation files"]),
+    "ISC": (r"\bisc\b|with or without fee", [
+        "ISC License", "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies"]),
+    "BSD-2-Clause": (r"bsd.2|(?<!bsd )redistribution and use", [
+        "Licensed under the BSD 2-Clause License", "BSD 2-Clause License",
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met"]),
+    "BSD-3-Clause": (r"bsd.3|endorse or promote", [
+        "Licensed under the BSD 3-Clause License", "BSD 3-Clause License",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written "
+        "permission"]),
+    "BSD-4-Clause": (r"bsd.4|advertising materials", [
+        "BSD 4-Clause License", "All advertising materials mentioning features or use of this "
+        "software must display the following acknowledgement"]),
+    "Proprietary": (r"all rights reserved", ["All rights reserved"]),
+}
+TEMPLATES = {name: texts for name, (*_, texts) in (VERSIONED | UNVERSIONED).items()}
+#: What a licence gives way to, from the weakest: many notices reserve all rights before
+#: they grant some, and longer BSD licences begin as the shorter ones do.
+WEAKER = ["Proprietary", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"]
+#: Words that make another licence of one with versions.
+VARIANTS = [r"\blesser\b|library general|\blgpl", r"\baffero\b|\bagpl", r"non-?commercial|\bnc\b",
+            r"share-?alike|\bsa\b", r"no-?deriv|\bnd\b"]
+VERSION = r"(?:^|[^\d.])([1-5](?:\.\d)?)(?!\d|\.\d)"
+#: An identifier line states the licence itself, or several joined by OR, AND or WITH.
+IDENTIFIER = (r"SPDX-License-Identifier:[ \t]*(\(?[A-Za-z][\w.+-]*\)?"
+              r"(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(?[A-Za-z][\w.+-]*\)?)*)")
 #: A sentence is compared only if it has one of these, as every template does.
-HINTS = r"(?i)licen[cs]e|rights reserved|permission is hereby|free software|redistribution|commons"
+HINTS = (r"(?i)licen[cs]e|rights reserved|hereby|free software|redistribution|commons|endorse or "
+         r"promote|advertising materials")
 SENTENCE_END = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
+#: Notices run over several lines, which may begin with the signs of a comment.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n|(?<=[.!?:])\s+(?=\p{Lu})"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 LEAST_COSINE = 0.7
 
 
 def _terms(sentence: F.Column) -> F.Column:
-    return F.filter(F.split(F.lower(sentence), r"[^\p{L}\p{N}]+"), lambda t: t != "")
+    return F.filter(F.split(F.lower(sentence), r"[^\p{L}]+"), lambda t: t != "")
 
 
 def template_terms(spark: SparkSession) -> DataFrame:
@@ -56,8 +104,24 @@ def template_terms(spark: SparkSession) -> DataFrame:
         "template", "license", "term", "idf", (F.col("weight") / F.col("norm")).alias("weight"))
 
 
+def _stated(license: F.Column, sentence: F.Column) -> F.Column:
+    """The licence with the version that the sentence names; null if its words say another one."""
+    text, none = F.regexp_replace(F.lower(sentence), r"\s+", " "), F.lit(None).cast("string")
+    number = F.regexp_extract(text, VERSION, 1)
+    version = F.when(number.contains("."), number).otherwise(F.concat(number, F.lit(".0")))
+    stated = none
+    for name, (words, _) in UNVERSIONED.items():
+        stated = F.when((license == name) & text.rlike(words), license).otherwise(stated)
+    for name, (versions, words, texts) in VERSIONED.items():
+        fits = (license == name) & text.rlike(words) & version.isin(versions.split())
+        for variant in VARIANTS:
+            fits &= text.rlike(variant) == F.lit(texts[0].lower()).rlike(variant)
+        stated = F.when(fits, F.concat_ws("-", license, version)).otherwise(stated)
+    return stated
+
+
 def sentence_licences(spark: SparkSession, sentences: DataFrame) -> DataFrame:
-    """sentence, own_license, cosine: the closest template of each distinct sentence."""
+    """sentence, own_license, cosine: the closest template that fits each distinct sentence."""
     templates = template_terms(spark)
     words = sentences.select("sentence", F.explode(_terms(F.col("sentence"))).alias("term"))
     counted = words.groupBy("sentence", "term").agg(F.count("*").alias("tf"))
@@ -68,26 +132,39 @@ def sentence_licences(spark: SparkSession, sentences: DataFrame) -> DataFrame:
     products = weighted.join(F.broadcast(templates), "term").groupBy(
         "sentence", "template", "license").agg(F.sum(F.col("tf_idf") * F.col("weight")).alias("dot"))
     near = products.join(norms, "sentence").withColumn("cosine", F.col("dot") / F.col("norm"))
-    best = F.max(F.struct("cosine", F.col("license").alias("own_license"))).alias("best")
-    return (near.filter(F.col("cosine") >= LEAST_COSINE).groupBy("sentence").agg(best)
-            .select("sentence", "best.own_license", "best.cosine"))
+    near = near.filter(F.col("cosine") >= LEAST_COSINE).withColumn(
+        "own_license", _stated(F.col("license"), F.col("sentence"))).filter("own_license is not null")
+    best = F.max(F.struct("cosine", "own_license")).alias("best")
+    return near.groupBy("sentence").agg(best).select("sentence", "best.own_license", "best.cosine")
 
 
 def scan_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
     """path, license, cosine, license_path and inherited for every distinct path.
 
-    ``files`` has path (with / between folders) and text. The closest notice
-    of a file decides; ties go to the later name. A file without one inherits
+    ``files`` has path (with / between folders) and text. An identifier line
+    decides, then the closest notice of a file; ties go to the later name. Licences are
+    named without "only" or "or later". All rights reserved counts where nothing else is
+    stated. A file without one inherits
     from the nearest folder with a licence file that has one, the closest match
     and then the first path winning in a folder; otherwise license is null.
     Rows that repeat a path count as one file, and a null path as a file outside all folders.
     """
     files = files.select("path", "text")
-    sentences = files.filter(F.col("text").rlike(HINTS)).select("path", F.explode(
-        F.filter(F.split("text", SENTENCE_END), lambda s: s.rlike(HINTS))).alias("sentence"))
+    hinted = files.filter(F.col("text").rlike(HINTS))
+    joined = F.transform(F.split("text", PARAGRAPH_END), lambda s: F.regexp_replace(
+        s, r"\s*\n[^\p{L}\p{N}(]*", " "))
+    sentences = hinted.select("path", F.explode(F.array_distinct(F.filter(
+        F.concat(F.split("text", SENTENCE_END), joined), lambda s: s.rlike(HINTS)))).alias("sentence"))
     known = sentence_licences(spark, sentences.select("sentence").distinct())
-    own = sentences.join(known, "sentence").groupBy("path").agg(
-        F.max(F.struct("cosine", "own_license")).alias("own"))
+    rank = F.coalesce(F.array_position(F.array(*map(F.lit, WEAKER)), F.col("own_license")), F.lit(0))
+    rank = F.when(rank == 0, len(WEAKER)).otherwise(rank)
+    identified = hinted.select(
+        "path", F.lit(len(WEAKER) + 1).cast("long").alias("rank"), F.lit(1.0).alias("cosine"),
+        F.regexp_replace(F.regexp_extract("text", IDENTIFIER, 1), r"-only\b|-or-later\b|\+", "")
+        .alias("own_license")).filter("own_license != ''")
+    own = sentences.join(known, "sentence").select(
+        "path", rank.cast("long").alias("rank"), "cosine", "own_license").union(identified)
+    own = own.groupBy("path").agg(F.max(F.struct("rank", "cosine", "own_license")).alias("own"))
     folder = F.regexp_extract("path", r"^(.*/)?[^/]*$", 1)
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     own = own.select("path", "own.*")
@@ -97,7 +174,7 @@ def scan_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
 
     licensed = own.filter(name.rlike(LICENCE_FILE)).withColumn("ancestor", folder)
     licensed = licensed.groupBy("ancestor").agg(F.min(F.struct(
-        -F.col("cosine"), F.col("path").alias("license_path"),
+        -F.col("rank"), -F.col("cosine"), F.col("path").alias("license_path"),
         F.col("own_license").alias("license"))).alias("given"))
     parts = F.split("folder", "/")
     above = found.select("folder").distinct().select("folder", F.explode(F.transform(

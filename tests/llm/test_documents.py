@@ -142,6 +142,34 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
         "other/w.py": (None, False), "top.py": (None, False), None: (None, False)}
 
 
+def test_versions_and_variants_of_licences(spark):
+    gnu = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms "
+           "of the GNU {}General Public License as published by\n# the Free Software Foundation; either "
+           "version {} of the License, or\n# (at your option) any later version.\n")
+    bsd = ("Copyright (c) 2020, Someone\nAll rights reserved.\n\nRedistribution and use in source and "
+           "binary forms, with or without\nmodification, are permitted provided that the following "
+           "conditions are met:\n\n1. Redistributions of source code must retain the above notice.\n")
+    texts = {
+        gnu.format("", 2): "GPL-2.0", gnu.format("", 3): "GPL-3.0", gnu.format("Lesser ", 2.1): "LGPL-2.1",
+        gnu.format("Affero ", 3): "AGPL-3.0", bsd: "BSD-2-Clause",
+        bsd + "3. Neither the name of the copyright holder nor the names of its\n   contributors may be "
+        "used to endorse or promote products derived from\n   this software without specific prior "
+        "written permission.\n": "BSD-3-Clause",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "Licensed under CC BY-ND 3.0.": "CC-BY-ND-3.0",
+        "Creative Commons Attribution 4.0 International": "CC-BY-4.0",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a "
+        "copy of the MPL was not distributed": "MPL-2.0",
+        "ISC License\n\nCopyright": "ISC", "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;": "GPL-2.0",
+        "# SPDX-License-Identifier: MIT OR Apache-2.0\n": "MIT OR Apache-2.0",
+        "Copyright 2020 Someone. All rights reserved.\nLicensed under the Apache License, Version 2.0 "
+        "(the \"License\");\nyou may not use this file": "Apache-2.0",
+        "Licensed under the Other License, Version 2.0": None, "x\nAll rights reserved.": "Proprietary"}
+    files = spark.createDataFrame([(f"{k}/x", text) for k, text in enumerate(texts)],
+                                  "path string, text string")
+    found = {r.path: r.license for r in license_scan.scan_licences(spark, files).collect()}
+    assert found == {f"{k}/x": name for k, name in enumerate(texts.values())}
+
+
 def test_vector_search_is_exact(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 50)
     draw = np.random.default_rng(2)
