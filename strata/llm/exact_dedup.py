@@ -129,5 +129,8 @@ def find_copies(docs: DataFrame, digest_bytes: int = 16) -> DataFrame:
 
 def drop_copies(docs: DataFrame, digest_bytes: int = 16) -> DataFrame:
     """The documents without the rows whose text stays under another doc_id."""
-    copies = find_copies(docs, digest_bytes).filter("not kept").select("doc_id")
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    copies = find_copies(docs, digest_bytes).filter("not kept").select(
+        F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_sha256"))
+    is_copy = F.col("doc_id").cast("long").eqNullSafe(F.col("copy_id")) & (
+        F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("copy_sha256"))
+    return docs.join(copies.hint("merge"), is_copy, "left_anti").select(docs.columns)

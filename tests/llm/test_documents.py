@@ -23,6 +23,12 @@ def test_exact_copies(odd_docs, digest_bytes):
     assert kept.columns == odd_docs.columns and kept.count() == 9
 
 
+def test_only_the_copied_text_of_a_repeated_id_goes(spark):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in exact_dedup.drop_copies(docs).collect()} == {(1, "b"), (2, "a"), (None, "c")}
+
+
 def test_chunks_depend_on_their_text_only():
     import pyarrow as pa
     text = "".join(random.Random(1).choices("abcdefgh \n", k=3_000_000))
