@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (byte_bpe, exact_dedup, language_id, near_dedup, packing, sharding,
-                        token_files, vector_search, warc_files)
+                        token_files, vector_search, warc_files, whitening)
 from strata.session import new_work_dir
 
 
@@ -86,3 +86,11 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     warc_files.write_archives(_table(spark, folder, "pages"), archives)
     warc_files.normalise_archives(spark, archives, normal)
     return warc_files.read_archives(spark, normal)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the 32 largest principal components of all, with unit variance."""
+    # Far from zero, as vectors that were never centred are.
+    vectors = vector_search.quantised(_table(spark, folder, "embeddings")).withColumn(
+        "vector", F.transform("vector", lambda x: x + 1_000_000))
+    return whitening.whiten(spark, vectors)
