@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (byte_bpe, exact_dedup, language_id, near_dedup, packing, sharding,
-                        token_files, vector_search, warc_files, whitening)
+                        substring_dedup, token_files, vector_search, warc_files, whitening)
 from strata.session import new_work_dir
 
 
@@ -94,3 +94,9 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = vector_search.quantised(_table(spark, folder, "embeddings")).withColumn(
         "vector", F.transform("vector", lambda x: x + 1_000_000))
     return whitening.whiten(spark, vectors)
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document an earlier one has too, and a digest of the others."""
+    kept = substring_dedup.drop_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
