@@ -52,10 +52,13 @@ class Words:
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
         self.hashes = np.zeros(0, np.uint64)
         if len(self.starts):
+            begin = np.append(0, self.starts)
             place = np.arange(len(self.data)) - np.repeat(
-                np.append(0, self.starts), np.diff([0, *self.starts, len(self.data)]))
-            terms = self.data * (FACTORS[place & 4095] + (place >> 12).astype(np.uint64) * FACTORS[0])
-            terms[inside[1:] == 0] = 0
+                begin, np.diff(np.append(begin, len(self.data))))
+            factors = FACTORS[place & 4095]
+            if place.max() >= 4096:
+                factors += (place >> 12).astype(np.uint64) * FACTORS[0]
+            terms = np.where(inside[1:], self.data, 0) * factors
             self.hashes = mixed(np.add.reduceat(terms, self.starts)
                                 + (self.ends - self.starts).astype(np.uint64))
 
@@ -167,12 +170,12 @@ def _repeated_anchors(slices: DataFrame, tasks: int) -> DataFrame:
 
     def repeated(rows: pa.Table) -> pa.Table:
         own = [np.frombuffer(a, np.uint64) for a in rows.column("anchors").to_pylist()]
-        names, counts = np.unique(np.concatenate(own), return_counts=True)
-        known, common = names[counts > 1], names[counts > COMMON]
+        _, name, counts = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+        having = np.split(counts[name], np.cumsum([len(a) for a in own])[:-1])
         return pa.table({
             "slice": rows.column("slice"),
-            "known": [a[np.isin(a, known)].tobytes() for a in own],
-            "common": [a[np.isin(a, common)].tobytes() for a in own]})
+            "known": [a[n > 1].tobytes() for a, n in zip(own, having)],
+            "common": [a[n > COMMON].tobytes() for a, n in zip(own, having)]})
 
     return slices.select("slice", "documents").mapInArrow(
         listed, "task long, slice long, anchors binary").groupBy("task").applyInArrow(
@@ -225,10 +228,11 @@ def shard_owners(rows: pa.Table) -> pa.Table:
     texts = rows.column("texts").combine_chunks()
     slice_at = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
     firsts, lasts = (_joined(rows.column(c).to_pylist(), np.int64) for c in ("firsts", "lasts"))
-    distinct, text = np.unique(np.array(texts.flatten().to_pylist(), object), return_inverse=True)
+    coded = texts.flatten().dictionary_encode()
+    distinct, text = coded.dictionary.to_pylist(), coded.indices.to_numpy()
     least = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(least, text, firsts)
-    words = Words(distinct.tolist())
+    words = Words(distinct)
     index = WordIndex(words.hashes, words.bounds, least, WINDOW)
     first, hashes = words.windows()
     owners = index.least_owners(words.hashes, words.bounds)[first]

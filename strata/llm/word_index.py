@@ -65,12 +65,13 @@ class WordIndex:
         while length <= lengths.max(initial=0):  # order by ever longer beginnings
             key = rank * (size + 1)
             key[:-length] += rank[length:] + 1
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             new = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
             rank, length = np.empty(size, np.int64), 2 * length
             rank[order] = new
             ranks[length] = rank
-        suffixes = np.argsort(rank, kind="stable")
+        suffixes = np.empty(size, np.int64)
+        suffixes[rank] = np.arange(size)
 
         before = np.zeros(size, np.int64)
         before[is_word] = symbols + 1
