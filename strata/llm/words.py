@@ -128,23 +128,34 @@ class WordIds:
         """``encode`` gives the number of ids of each word, and all ids in a row."""
         self.encode, self.classes, self.max_words = encode, classes, max_words
         self.vocabulary = vocabulary
-        self._clear()
-
-    def _clear(self) -> None:
         self.slots: dict[bytes, int] = {}
-        self.counts = np.zeros(0, dtype=np.int64)
-        self.ids = np.zeros(0, dtype=np.int32)
-
-    def _slots_of(self, words: list[bytes]) -> np.ndarray:
+        self.ids = pa.array([], pa.large_binary())  # of each word, 32 bits for an id
+        self.used = np.zeros(0, dtype=np.int64)  # when each word was last met
+        self.now = 0
+
+    def _forget(self) -> None:
+        """Keep the half of the words that were met last."""
+        kept = np.argsort(-self.used, kind="stable")[: self.max_words // 2]
+        names = list(self.slots)
+        self.slots = {names[old]: new for new, old in enumerate(kept.tolist())}
+        self.ids, self.used = self.ids.take(pa.array(kept)), self.used[kept]
+
+    def _ids_of(self, words: list[bytes]) -> pa.Array:
         if len(self.slots) > self.max_words:
-            self._clear()
+            self._forget()
         new = [w for w in words if w not in self.slots]
         if new:
             counts, ids = self.encode(new)
             self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
-            self.counts = np.concatenate([self.counts, counts])
-            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-        return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+            self.ids = pa.concat_arrays([self.ids, pa.Array.from_buffers(
+                pa.large_binary(), len(new), [None, pa.py_buffer(
+                    np.append(0, np.cumsum(counts)).astype(np.int64) * 4),
+                    pa.py_buffer(ids.astype(np.int32))])])
+            self.used = np.append(self.used, np.zeros(len(new), np.int64))
+        slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+        self.now += 1
+        self.used[slots] = self.now
+        return self.ids.take(pa.array(slots))
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text's ids begin and end."""
@@ -159,10 +170,6 @@ class WordIds:
         if not len(words):
             return np.zeros(0, dtype=np.int32), np.zeros(len(bounds), dtype=np.int64)
         coded = words.dictionary_encode()
-        slots = self._slots_of(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        first = np.concatenate([[0], np.cumsum(self.counts)])
-        counts = self.counts[slots]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        place = np.repeat(first[slots] - ends[:-1], counts)
-        place += np.arange(ends[-1])
-        return self.ids[place], ends[bounds]
+        found = self._ids_of(coded.dictionary.to_pylist()).take(coded.indices)
+        ends = np.frombuffer(found.buffers()[1], np.int64)[: len(found) + 1] // 4
+        return np.frombuffer(found.buffers()[2], np.int32)[: ends[-1]], ends[bounds]
