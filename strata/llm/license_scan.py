@@ -1,141 +1,198 @@
 """Licences of files: notices found by TF-IDF cosine, and inheritance by directory.
 
-Sentences of a file that may state a licence are compared with templates of
-licence notices; the words for its name, version and variant must fit too. A file without a notice of its own takes the licence of the
-nearest licence file in its directory or one above it.
+Every run of words that licence notices use is compared with notices of each
+licence. Terms weigh by how few licences use them, so names, versions and
+variants decide. A file without a notice of its own takes the
+licence of the nearest licence file in its directory or one above it.
 """
 
 from __future__ import annotations
 
+import functools
+import re
+from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU {0}General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version")
-_CC = {"": "", "-SA": "-ShareAlike", "-ND": "-NoDerivatives", "-NC": "-NonCommercial",
-       "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}
-#: Licences with versions: the versions, words that name the licence, and notices.
-VERSIONED = {
-    "Apache": ("1.0 1.1 2.0", r"\bapache", [
-        "Licensed under the Apache License, Version", "Apache License Version, January"]),
-    "MPL": ("1.0 1.1 2.0", r"\bmozilla|\bmpl", [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
-        "Mozilla Public License Version", "Licensed under the MPL"]),
-    "EPL": ("1.0 2.0", r"\beclipse|\bepl", [
-        "This program and the accompanying materials are made available under the terms of the "
-        "Eclipse Public License", "Eclipse Public License - v", "Licensed under the EPL"]),
+from strata.session import new_work_dir, ship_package
+
+#: Licences by identifier: what they are called.
+NAMES = {
+    "MIT": ["MIT"], "ISC": ["ISC"], "Zlib": ["zlib", "zlib/libpng"],
+    "BSL-1.0": ["Boost Software", "Boost Software License Version 1.0"],
+    "Unlicense": ["Unlicense"], "WTFPL": ["WTFPL"],
+    "CC0-1.0": ["CC0", "CC0 1.0 Universal Public Domain Dedication"],
+    "BSD": ["BSD", "BSD-style"],
 } | {
-    f"{short}GPL": (versions, rf"\bgnu\b|\b{short}gpl", [
-        _GNU.format(word), f"This work is licensed under the GNU {word}General Public License, version",
-        f"GNU {word}General Public License Version, June", f"Licensed under the {short}GPL",
-        f"Licensed under the {short}GPLv3"])
-    for short, word, versions in [("", "", "1.0 2.0 3.0"), ("L", "Lesser ", "2.0 2.1 3.0"),
-                                  ("A", "Affero ", "1.0 3.0")]
+    f"BSD-{k}-Clause": [f"BSD {k}-Clause", f"{k}-Clause BSD", f"{word} BSD"]
+    for k, word in [(2, "Simplified"), (3, "New"), (4, "Original")]
 } | {
-    f"CC-BY{short}": ("1.0 2.0 2.5 3.0 4.0", r"creative commons|\bcc\b", [
-        f"Licensed under CC BY{short}", f"Creative Commons Attribution{word} International",
-        f"This work is licensed under a Creative Commons Attribution{word} International License"])
-    for short, word in _CC.items()
-}
-#: Licences without versions: words that a notice must have, and notices.
-UNVERSIONED = {
-    "MIT": (r"\bmit\b|free of charge", [
-        "Released under the MIT License", "The MIT License (MIT)", "MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files"]),
-    "ISC": (r"\bisc\b|with or without fee", [
-        "ISC License", "Licensed under the ISC License",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this "
-        "permission notice appear in all copies"]),
-    "BSD-2-Clause": (r"bsd.2|(?<!bsd )redistribution and use", [
-        "Licensed under the BSD 2-Clause License", "BSD 2-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met"]),
-    "BSD-3-Clause": (r"bsd.3|endorse or promote", [
-        "Licensed under the BSD 3-Clause License", "BSD 3-Clause License",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to "
-        "endorse or promote products derived from this software without specific prior written "
-        "permission"]),
-    "BSD-4-Clause": (r"bsd.4|advertising materials", [
-        "BSD 4-Clause License", "All advertising materials mentioning features or use of this "
-        "software must display the following acknowledgement"]),
-    "Proprietary": (r"all rights reserved", ["All rights reserved"]),
+    f"{short}{'-' * bool(version)}{version}": [f"{name} {version}" for name in names]
+    for short, names, versions in [
+        ("Apache", ["Apache", "Apache Software License Version"], ["", "1.0", "1.1", "2.0"]),
+        ("MPL", ["MPL", "Mozilla Public License Version"], ["", "1.0", "1.1", "2.0"]),
+        ("EPL", ["EPL", "Eclipse Public License Version"], ["", "1.0", "2.0"]),
+        ("GPL", ["GPL", "GNU GPL", "GNU General Public License Version"], ["", "1.0", "2.0", "3.0"]),
+        ("LGPL", ["LGPL", "GNU LGPL", "GNU Lesser General Public License Version"],
+         ["", "2.0", "2.1", "3.0"]),
+        ("AGPL", ["AGPL", "GNU AGPL", "GNU Affero General Public License Version"], ["", "1.0", "3.0"]),
+    ] for version in versions
+} | {
+    f"CC-BY{short}{'-' * bool(version)}{version}": [
+        f"CC BY{short} {version}", f"Creative Commons Attribution{words} {version}",
+        f"Creative Commons Attribution{words} {version} International"]
+    for short, words in [("", ""), ("-SA", "-ShareAlike"), ("-ND", "-NoDerivatives"),
+                         ("-NC", "-NonCommercial"), ("-NC-SA", "-NonCommercial-ShareAlike"),
+                         ("-NC-ND", "-NonCommercial-NoDerivatives")]
+    for version in ["", "2.0", "2.5", "3.0", "4.0"]
 }
-TEMPLATES = {name: texts for name, (*_, texts) in (VERSIONED | UNVERSIONED).items()}
+#: How a notice names its licence.
+PHRASES = ["{0} License", "Licensed under the {0} License", "Released under the {0}",
+           "Licensed under the terms of the {0} License"]
+#: A name counts only beside one of these.
+CONTEXT = {"commons", "unlicense", "license", "licenses", "licensed", "released", "under"}
+_GNU = ("you can redistribute it and/or modify it under the terms of the GNU {0} Public License as published "
+        "by the Free Software Foundation; either version {1} of the License, or (at your option) any later "
+        "version")
+#: Sentences by which a licence is known that doesn't give its name.
+SENTENCES = {
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+            "and associated documentation files"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted"],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty", "Altered source "
+             "versions must be plainly marked as such, and must not be misrepresented as being the original "
+             "software"],
+    "BSL-1.0": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy "
+                "of the software and accompanying documentation covered by this license"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or "
+                "neighboring rights to this work"],
+    "BSD-2-Clause": ["Redistribution and use in source and binary forms, with or without modification, are "
+                     "permitted provided that the following conditions are met"],
+    "BSD-3-Clause": ["Neither the name of the copyright holder nor the names of its contributors may be used "
+                     "to endorse or promote products derived from this software without specific prior "
+                     "written permission"],
+    "BSD-4-Clause": ["All advertising materials mentioning features or use of this software must display the "
+                     "following acknowledgement"],
+    "Proprietary": ["All rights reserved"],
+} | {f"{short}GPL-{version}": [_GNU.format(word, version)]
+     for short, word, versions in [("", "General", "123"), ("L", "Lesser General", ("2", "2.1", "3")),
+                                   ("A", "Affero General", "13")]
+     for version in (v if "." in v else f"{v}.0" for v in versions)}
+#: Words without a meaning of their own here.
+FUNCTION_WORDS = set("a all an and any are as at be been by can for from has have i in is it its may must no "
+                     "not of on or so such that the this to was which will with without you".split())
 #: What a licence gives way to, from the weakest: many notices reserve all rights before
 #: they grant some, and longer BSD licences begin as the shorter ones do.
-WEAKER = ["Proprietary", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"]
-#: Words that make another licence of one with versions.
-VARIANTS = [r"\blesser\b|library general|\blgpl", r"\baffero\b|\bagpl", r"non-?commercial|\bnc\b",
-            r"share-?alike|\bsa\b", r"no-?deriv|\bnd\b"]
-VERSION = r"(?:^|[^\d.])([1-5](?:\.\d)?)(?!\d|\.\d)"
+WEAKER = ["Proprietary", "BSD", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"]
 #: An identifier line states the licence itself, or several joined by OR, AND or WITH.
-IDENTIFIER = (r"SPDX-License-Identifier:[ \t]*(\(?[A-Za-z][\w.+-]*\)?"
-              r"(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(?[A-Za-z][\w.+-]*\)?)*)")
-#: A sentence is compared only if it has one of these, as every template does.
-HINTS = (r"(?i)licen[cs]e|rights reserved|hereby|free software|redistribution|commons|endorse or "
-         r"promote|advertising materials")
-SENTENCE_END = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
+IDENTIFIER = re.compile(r"SPDX-License-Identifier:[ \t]*(\(?[A-Za-z][\w.+-]*\)?"
+                        r"(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(?[A-Za-z][\w.+-]*\)?)*)")
 #: Notices run over several lines, which may begin with the signs of a comment.
-PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n|(?<=[.!?:])\s+(?=\p{Lu})"
-LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
+LINE_START = re.compile(r"[ \t]*\n[^\w\n(]*")
+PARAGRAPH = re.compile(r"\n[^\w\n]*\n|(?<=[.!?:])\s+(?=[A-Z])")
+TERM = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)?")
+LICENCE_FILE = r"(?i)^(un)?(licen[cs]e|copying|notice)([.-].*)?$"
 LEAST_COSINE = 0.7
 
 
-def _terms(sentence: F.Column) -> F.Column:
-    return F.filter(F.split(F.lower(sentence), r"[^\p{L}]+"), lambda t: t != "")
-
-
-def template_terms(spark: SparkSession) -> DataFrame:
-    """template, license, term, idf and the template's unit weight of each term."""
-    rows = [(f"{name}-{k}", name, text) for name, texts in TEMPLATES.items()
-            for k, text in enumerate(texts)]
-    words = spark.createDataFrame(rows, "template string, license string, text string").select(
-        "template", "license", F.explode(_terms(F.col("text"))).alias("term"))
-    counted = words.groupBy("template", "license", "term").agg(F.count("*").alias("tf"))
-    idf = counted.groupBy("term").agg(
-        (F.log(F.lit(len(rows) + 1) / (F.count("*") + 1)) + 1).alias("idf"))
-    weighted = counted.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    norms = weighted.groupBy("template").agg(
-        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return weighted.join(norms, "template").select(
-        "template", "license", "term", "idf", (F.col("weight") / F.col("norm")).alias("weight"))
-
-
-def _stated(license: F.Column, sentence: F.Column) -> F.Column:
-    """The licence with the version that the sentence names; null if its words say another one."""
-    text, none = F.regexp_replace(F.lower(sentence), r"\s+", " "), F.lit(None).cast("string")
-    number = F.regexp_extract(text, VERSION, 1)
-    version = F.when(number.contains("."), number).otherwise(F.concat(number, F.lit(".0")))
-    stated = none
-    for name, (words, _) in UNVERSIONED.items():
-        stated = F.when((license == name) & text.rlike(words), license).otherwise(stated)
-    for name, (versions, words, texts) in VERSIONED.items():
-        fits = (license == name) & text.rlike(words) & version.isin(versions.split())
-        for variant in VARIANTS:
-            fits &= text.rlike(variant) == F.lit(texts[0].lower()).rlike(variant)
-        stated = F.when(fits, F.concat_ws("-", license, version)).otherwise(stated)
-    return stated
-
-
-def sentence_licences(spark: SparkSession, sentences: DataFrame) -> DataFrame:
-    """sentence, own_license, cosine: the closest template that fits each distinct sentence."""
-    templates = template_terms(spark)
-    words = sentences.select("sentence", F.explode(_terms(F.col("sentence"))).alias("term"))
-    counted = words.groupBy("sentence", "term").agg(F.count("*").alias("tf"))
-    unseen = F.log(F.lit(sum(map(len, TEMPLATES.values())) + 1)) + 1
-    weighted = counted.join(F.broadcast(templates.select("term", "idf").distinct()), "term", "left") \
-        .withColumn("tf_idf", F.col("tf") * F.coalesce("idf", unseen)).drop("idf")
-    norms = weighted.groupBy("sentence").agg(F.sqrt(F.sum(F.col("tf_idf") ** 2)).alias("norm"))
-    products = weighted.join(F.broadcast(templates), "term").groupBy(
-        "sentence", "template", "license").agg(F.sum(F.col("tf_idf") * F.col("weight")).alias("dot"))
-    near = products.join(norms, "sentence").withColumn("cosine", F.col("dot") / F.col("norm"))
-    near = near.filter(F.col("cosine") >= LEAST_COSINE).withColumn(
-        "own_license", _stated(F.col("license"), F.col("sentence"))).filter("own_license is not null")
-    best = F.max(F.struct("cosine", "own_license")).alias("best")
-    return near.groupBy("sentence").agg(best).select("sentence", "best.own_license", "best.cosine")
+def terms(text: str) -> list[str]:
+    """Words and numbers; GPLv2 is gpl and 2, as is GPL version 2.0 but for the word."""
+    text = re.sub(r"v(?:\.\s*)?(?=\d)", " ", text.lower()).replace("licence", "license")
+    return [t.removesuffix(".0") for t in TERM.findall(text) if t not in FUNCTION_WORDS]
+
+
+class Notices:
+    """The unit TF-IDF vectors of all notices."""
+
+    def __init__(self) -> None:
+        texts = [(name, phrase.format(called.strip())) for name, names in NAMES.items()
+                 for called in names for phrase in PHRASES]
+        texts += [(name, text) for name, some in SENTENCES.items() for text in some]
+        self.names = [name for name, _ in texts]
+        counted = [Counter(terms(text)) for _, text in texts]
+        users: dict[str, set] = {}
+        for name, counts in zip(self.names, counted):
+            for term in counts:  # the versions of a licence are one user of its words
+                users.setdefault(term, set()).add(name if term[0].isdigit() else name.split("-")[0])
+        self.place = {term: k for k, term in enumerate(users)}
+        self.idf = np.array([1 + np.log(len(NAMES) / len(some)) for some in users.values()])
+        self.vectors = np.stack([self.unit(counts) for counts in counted])
+        self.main_term = self.vectors.argmax(1)  # a name does not count without it
+        self.is_sentence = np.arange(len(texts)) >= len(texts) - sum(map(len, SENTENCES.values()))
+        self.keys = set(self.key_terms())
+
+    def unit(self, counts: Counter) -> np.ndarray:
+        vector = np.zeros(len(self.place))
+        for term, count in counts.items():
+            if term in self.place:
+                vector[self.place[term]] = count * self.idf[self.place[term]]
+        return vector / max(np.linalg.norm(vector), 1e-9)
+
+    def key_terms(self) -> list[str]:
+        """Terms of which a sentence has at least one if any notice is as near as LEAST_COSINE."""
+        keys, names = np.zeros(len(self.place), bool), list(self.place)
+        for vector in self.vectors:
+            for term in np.argsort(-vector * self.idf, kind="stable"):
+                if np.linalg.norm(vector[~keys]) < LEAST_COSINE:
+                    break
+                keys[term] = True
+        return [names[k] for k in np.flatnonzero(keys)]
+
+    def found_in(self, sentence: str) -> Iterator[tuple[float, str]]:
+        """Cosine and licence of the nearest notice of each run of known terms."""
+        for known, run in groupby(terms(sentence), key=self.place.__contains__):
+            counts = Counter(run) if known else {}
+            if counts and not self.keys.isdisjoint(counts):
+                weights = self.unit(counts)
+                cosines = self.vectors @ weights * ((weights[self.main_term] > 0) | self.is_sentence)
+                if CONTEXT.isdisjoint(counts):
+                    cosines = cosines * self.is_sentence
+                best = int(cosines.argmax())
+                if cosines[best] >= LEAST_COSINE:
+                    yield float(cosines[best]), self.names[best]
+
+
+@functools.cache
+def notices() -> Notices:
+    return Notices()
+
+
+def own_licence(text: str) -> tuple[int, float, str] | None:
+    """Rank, cosine and licence of a text's best notice; an identifier line comes first."""
+    stated = IDENTIFIER.search(text)
+    if stated:
+        return len(WEAKER) + 1, 1.0, re.sub(r"-only\b|-or-later\b|\+", "", stated[1])
+    found = [(WEAKER.index(name) if name in WEAKER else len(WEAKER), round(cosine, 9), name)
+             for paragraph in PARAGRAPH.split(text)
+             for cosine, name in notices().found_in(LINE_START.sub(" ", paragraph))]
+    return max(found, default=None)
+
+
+def own_licences(files: DataFrame) -> DataFrame:
+    """path, rank, cosine and own_license of every file that states a licence itself."""
+    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = "|".join(re.escape(k) for k in sorted(notices().keys))
+        for batch in rows:  # most files have none of the words that a notice needs
+            some = batch.filter(pc.match_substring_regex(
+                batch.column("text"), rf"(?i)\b(?:{words})|licen[cs]e").fill_null(False))
+            found = [(path, *own) for path, text in zip(*(c.to_pylist() for c in some.columns))
+                     if (own := own_licence(text))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(
+                    zip(*found) if found else [[]] * 4,
+                    [pa.string(), pa.int64(), pa.float64(), pa.string()])],
+                names=["path", "rank", "cosine", "own_license"])
+
+    return files.select(F.col("path").cast("string"), "text").mapInArrow(
+        batches, "path string, rank long, cosine double, own_license string")
 
 
 def scan_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
@@ -143,31 +200,19 @@ def scan_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
 
     ``files`` has path (with / between folders) and text. An identifier line
     decides, then the closest notice of a file; ties go to the later name. Licences are
-    named without "only" or "or later". All rights reserved counts where nothing else is
-    stated. A file without one inherits
+    named without "only" or "or later", and without a version where none is stated. All
+    rights reserved counts where nothing else is stated. A file without a licence inherits
     from the nearest folder with a licence file that has one, the closest match
     and then the first path winning in a folder; otherwise license is null.
     Rows that repeat a path count as one file, and a null path as a file outside all folders.
     """
-    files = files.select("path", "text")
-    hinted = files.filter(F.col("text").rlike(HINTS))
-    joined = F.transform(F.split("text", PARAGRAPH_END), lambda s: F.regexp_replace(
-        s, r"\s*\n[^\p{L}\p{N}(]*", " "))
-    sentences = hinted.select("path", F.explode(F.array_distinct(F.filter(
-        F.concat(F.split("text", SENTENCE_END), joined), lambda s: s.rlike(HINTS)))).alias("sentence"))
-    known = sentence_licences(spark, sentences.select("sentence").distinct())
-    rank = F.coalesce(F.array_position(F.array(*map(F.lit, WEAKER)), F.col("own_license")), F.lit(0))
-    rank = F.when(rank == 0, len(WEAKER)).otherwise(rank)
-    identified = hinted.select(
-        "path", F.lit(len(WEAKER) + 1).cast("long").alias("rank"), F.lit(1.0).alias("cosine"),
-        F.regexp_replace(F.regexp_extract("text", IDENTIFIER, 1), r"-only\b|-or-later\b|\+", "")
-        .alias("own_license")).filter("own_license != ''")
-    own = sentences.join(known, "sentence").select(
-        "path", rank.cast("long").alias("rank"), "cosine", "own_license").union(identified)
-    own = own.groupBy("path").agg(F.max(F.struct("rank", "cosine", "own_license")).alias("own"))
+    ship_package(spark)
+    stored = new_work_dir(spark, "licences")
+    own_licences(files).write.parquet(stored)
+    own = spark.read.parquet(stored).groupBy("path").agg(
+        F.max(F.struct("rank", "cosine", "own_license")).alias("own")).select("path", "own.*")
     folder = F.regexp_extract("path", r"^(.*/)?[^/]*$", 1)
     name = F.regexp_extract("path", r"([^/]*)$", 1)
-    own = own.select("path", "own.*")
     found = files.select("path").distinct().join(
         own.withColumnRenamed("path", "own_path"), F.col("path").eqNullSafe(F.col("own_path")),
         "left").drop("own_path").withColumn("folder", F.coalesce(folder, F.lit("")))

@@ -176,6 +176,28 @@ def test_versions_and_variants_of_licences(spark):
     assert found == {f"{k}/x": name for k, name in enumerate(texts.values())}
 
 
+@pytest.mark.parametrize("text,name", [
+    ("This project is licensed under the MIT license - see LICENSE.md for details", "MIT"),
+    ("It is licensed under the terms of the Apache 2.0 license", "Apache-2.0"),
+    ("Released under GPLv2", "GPL-2.0"), ("See the Eclipse Public License v2.0", "EPL-2.0"),
+    ("Use is governed by a BSD-style license that can be found in the LICENSE file.", "BSD"),
+    ("Distributed under the Boost Software License, Version 1.0. (See accompanying file)", "BSL-1.0"),
+    ("This software is provided 'as-is', without any express or implied\nwarranty. In no event", "Zlib"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("To the extent possible under law, Someone has waived all copyright and related or\nneighboring "
+     "rights to this work.", "CC0-1.0"),
+    ("Er ging mit dem Boot.", None), ("The boost was 2.0 of the general public.", None),
+    ("Her driver's license is new.", None), ("word " * 200_000 + "\nMIT License", "MIT")])
+def test_common_notices(text, name):
+    own = license_scan.own_licence(text)
+    assert (own and own[2]) == name
+
+
+def test_no_files(spark):
+    files = spark.createDataFrame([], "path string, text string")
+    assert license_scan.scan_licences(spark, files).collect() == []
+
+
 def test_vector_search_is_exact(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 50)
     draw = np.random.default_rng(2)
