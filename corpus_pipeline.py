@@ -16,8 +16,11 @@ from strata.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents whose language compression tells clearly."""
-    found = language_id.identify(docs, language_id.learn_dictionaries(docs))
+    """The documents whose language compression tells clearly; all of them where no row has a label."""
+    dictionaries = language_id.learn_dictionaries(docs)
+    if not dictionaries:
+        return docs
+    found = language_id.identify(docs, dictionaries)
     return found.filter("accepted").select(docs.columns)
 
 
