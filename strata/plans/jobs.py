@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import business, curated, raw
+from strata.operators import business, curated, exact_reports, raw
 from strata.plans import layers as L
 from strata.plans.tables import (TableVersion, all_or_none, append_rows, counts_frame,
                                  publish_view, replace_table, reset_table, row_count,
@@ -105,6 +105,25 @@ def apply_bank_delivery(spark: SparkSession, layers: L.Layers, delivery: DataFra
         spark.table(layers.table(L.BANK_CUSTOMERS)), later), L.BANK_CUSTOMERS)
 
 
+def apply_sales_changes(spark: SparkSession, layers: L.Layers, added: DataFrame,
+                        withdrawn: DataFrame | None = None) -> DataFrame:
+    """Bring the stored daily sales sums up to date and return the report.
+
+    ``added`` and ``withdrawn`` are raw order lines; a corrected line is in both.
+    Only these and the stored sums are read. Without stored sums the lines
+    added are the first. Changes may come in any order: sums of lines withdrawn before
+    they are added wait for them.
+    """
+    keys, table = business.DAILY_REPORT_KEYS, layers.table(L.DAILY_SALES_SUMS)
+    parts = [exact_reports.signed_sums(curated.coffee_sales(added), keys)]
+    if withdrawn is not None:
+        parts.append(exact_reports.signed_sums(curated.coffee_sales(withdrawn), keys, -1))
+    if spark.catalog.tableExists(table):
+        parts.append(spark.table(table))
+    replace_table(spark, layers, exact_reports.add_sums(parts, keys), L.DAILY_SALES_SUMS)
+    return exact_reports.daily_report(spark.table(table))
+
+
 CURATED_TABLES = (L.BANK_CUSTOMERS, L.COFFEE_SALES)
 BUSINESS_VIEWS = (L.DAILY_SALES_REPORT, L.CUSTOMER_CHURN_RISK)
 REFRESH_RELATIONS = (L.BANK_RAW, L.COFFEE_RAW, L.BANK_CUSTOMERS, L.COFFEE_SALES,

@@ -23,6 +23,7 @@ COFFEE_SALES = f"{CURATED}.coffee_sales"
 COFFEE_CUSTOMERS = f"{CURATED}.coffee_customers"
 DAILY_SALES_REPORT = f"{BUSINESS}.daily_sales_report"
 CUSTOMER_CHURN_RISK = f"{BUSINESS}.customer_churn_risk"
+DAILY_SALES_SUMS = f"{CURATED}.daily_sales_sums"
 COFFEE_QUARANTINE = f"{CURATED}.coffee_quarantine"
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.headers import header_report
 from strata.operators import (approx, audits, business, coffee_customers, curated, customer_reports,
-                              date_audits, deliveries, modeling, raw, sales_reports)
+                              date_audits, deliveries, exact_reports, modeling, raw, reconciliation,
+                              sales_reports)
 from strata.plans import jobs
 from strata.plans import layers as L
 from strata.plans.tables import append_rows, publish_view, replace_table, reset_table
@@ -368,3 +369,13 @@ def run_churn_lift_by_decile(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return modeling.customer_segments(curated_customer_rows(spark, folder))
+
+
+def run_reproducible_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return exact_reports.sales_totals(curated_sales_rows(spark, folder))
+
+
+def run_delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    source = SourceFolder(spark, folder)
+    return reconciliation.differing_records(
+        *(raw.bank_raw_rows(delivery) for delivery in (source.bank(), source.bank_update())))
