@@ -1,9 +1,8 @@
 """JSON deliveries of bank customer records, in three layouts.
 
-- records: each file is one array of objects keyed by header;
+- records: each file is one array of objects keyed by header (split inside a file, too);
 - columns: each file is one object mapping header -> {row key -> value};
-- lines: JSON Lines, one object per line (the only layout Spark can split
-  inside a file).
+- lines: JSON Lines, one object per line (split inside a file by Spark itself).
 
 Every layout is parsed by Spark's JSON reader into rows of
 `map<string, string>` (values keep their JSON text), so one conversion turns
@@ -20,6 +19,7 @@ from pyspark.sql import types as T
 from strata.functions.headers import snake_name_column
 from strata.functions.values import nan_to_null
 from strata.schemas import IRRELEVANT_BANK_COLUMNS, RAW_BANK_SCHEMA
+from strata.sources.large_json import read_record_texts
 
 RECORDS, COLUMNS, LINES = "records", "columns", "lines"
 _FAILFAST = {"mode": "FAILFAST"}
@@ -108,8 +108,8 @@ def rows_from_records(records: DataFrame, schema: T.StructType = RAW_BANK_SCHEMA
 
 
 def read_json_records(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Files holding one JSON array of records each."""
-    return rows_from_records(_record_maps_from_arrays(_whole_files(spark, path)), **options)
+    """Files holding one JSON array of records each; a file may be larger than any process."""
+    return rows_from_records(_record_maps_from_lines(read_record_texts(spark, path)), **options)
 
 
 def read_json_columns(spark: SparkSession, path: str, **options) -> DataFrame:
