@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from strata.operators.conform import conform
 from strata.plans.layers import Layers
 
+RESET_PROPERTY = "strata.reset"
+
 
 def _exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
@@ -30,6 +32,14 @@ def reset_table(spark: SparkSession, layers: Layers, relation: str, schema: T.St
     (spark.createDataFrame([], schema).write.mode("overwrite").format("parquet")
      .option("path", layers.location(relation)).option("recursiveFileLookup", True)
      .saveAsTable(name))
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{RESET_PROPERTY}' = '{uuid.uuid4().hex[:12]}')")
+
+
+def last_reset(spark: SparkSession, layers: Layers, relation: str) -> str:
+    """Names the reset that `relation` was last emptied by; a stream that fills it starts anew after each."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {layers.table(relation)}").where(F.col("key") == RESET_PROPERTY)
+    row = found.first()
+    return row["value"] if row else "none"
 
 
 def append_rows(spark: SparkSession, layers: Layers, df: DataFrame, relation: str,
