@@ -24,7 +24,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 
 LETTER, NUMBER, SPACE, OTHER, EDGE = 0, 1, 2, 3, 4
 #: Words kept between batches by one Python worker, about 150 bytes each.
-MAX_KEPT_WORDS = 500_000
+MAX_KEPT_WORDS = 250_000
 
 
 def _classes(keep: Callable[[str, str], str]) -> np.ndarray:
