@@ -35,6 +35,28 @@ def update_customers(customers: DataFrame, later: DataFrame) -> DataFrame:
     return kept.unionByName(later)
 
 
+def extend_history(history: DataFrame, delivery: DataFrame, number: int) -> DataFrame:
+    """A history of customer rows after one more delivery of curated rows.
+
+    Each distinct row says which delivery first held it and which one replaced
+    it, if any. A delivery replaces the standing rows of its clients that it
+    doesn't hold. Taking in the latest delivery again changes nothing. A
+    replaced row that a later delivery holds again stands again.
+    """
+    fields = delivery.columns
+    came = (delivery.withColumn("from_delivery", F.lit(number)).withColumn("replaced_by", F.lit(None).cast("int"))
+            .withColumn("_held", F.lit(True)))
+    rows = (history.withColumn("_held", F.lit(False)).unionByName(came).groupBy(*fields)
+            .agg(F.min("from_delivery").alias("from_delivery"), F.max("replaced_by").alias("replaced_by"),
+                 F.max("_held").alias("_held")))
+    named = delivery.select(F.col("clientnum").alias("_client")).distinct()
+    replaced = F.when(~F.col("_held"), F.coalesce(
+        F.col("replaced_by"), F.when(F.col("_named"), F.lit(number))))
+    return (rows.join(named.withColumn("_named", F.lit(True)),
+                      F.col("clientnum").eqNullSafe(F.col("_client")), "left")
+            .select(*fields, "from_delivery", replaced.alias("replaced_by")))
+
+
 def coffee_sales(raw_coffee: DataFrame, layout: str = FIXED_LAYOUT,
                  keep: dict[str, str] | None = None) -> DataFrame:
     """Curated sales lines: decoded product code, imputed price, line total.

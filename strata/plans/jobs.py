@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from strata.operators import business, curated, exact_reports, raw
 from strata.plans import layers as L
@@ -105,6 +106,21 @@ def apply_bank_delivery(spark: SparkSession, layers: L.Layers, delivery: DataFra
         spark.table(layers.table(L.BANK_CUSTOMERS)), later), L.BANK_CUSTOMERS)
 
 
+def extend_bank_history(spark: SparkSession, layers: L.Layers, delivery: DataFrame, number: int) -> int:
+    """Take a delivery of bank records into the stored history; returns the history's rows.
+
+    Deliveries are numbered in the order they came. Without a stored history
+    this one is the first.
+    """
+    rows, table = curated.bank_customers(raw.bank_raw_rows(delivery)), layers.table(L.BANK_HISTORY)
+    if spark.catalog.tableExists(table):
+        history = spark.table(table)
+    else:
+        history = spark.createDataFrame([], T.StructType(
+            rows.schema.fields + [T.StructField(name, T.IntegerType()) for name in ("from_delivery", "replaced_by")]))
+    return replace_table(spark, layers, curated.extend_history(history, rows, number), L.BANK_HISTORY)
+
+
 def apply_sales_changes(spark: SparkSession, layers: L.Layers, added: DataFrame,
                         withdrawn: DataFrame | None = None) -> DataFrame:
     """Bring the stored daily sales sums up to date and return the report.

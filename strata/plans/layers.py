@@ -19,6 +19,7 @@ LAYER_COMMENTS = {
 BANK_RAW = f"{RAW}.bank_churners_raw"
 COFFEE_RAW = f"{RAW}.coffee_sales_raw"
 BANK_CUSTOMERS = f"{CURATED}.bank_customers"
+BANK_HISTORY = f"{CURATED}.bank_customer_history"
 COFFEE_SALES = f"{CURATED}.coffee_sales"
 COFFEE_CUSTOMERS = f"{CURATED}.coffee_customers"
 DAILY_SALES_REPORT = f"{BUSINESS}.daily_sales_report"

@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.headers import header_report
-from strata.operators import (approx, audits, business, coffee_customers, curated, customer_reports,
-                              date_audits, deliveries, exact_reports, modeling, raw, reconciliation,
-                              sales_reports)
+from strata.operators import (approx, audits, baskets, business, coffee_customers, curated, customer_reports,
+                              date_audits, deliveries, earlier_prices, exact_reports, modeling, raw,
+                              reconciliation, sales_reports)
 from strata.plans import jobs
 from strata.plans import layers as L
 from strata.plans.tables import append_rows, publish_view, replace_table, reset_table
@@ -149,6 +149,15 @@ def run_apply_bank_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(layers.table(L.BANK_CUSTOMERS))
 
 
+def run_bank_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of the bank customers after both deliveries."""
+    layers, source = L.Layers.fresh(spark), SourceFolder(spark, folder)
+    L.create_layers(spark, layers)
+    for number, delivery in enumerate((source.bank(), source.bank_update()), start=1):
+        jobs.extend_bank_history(spark, layers, delivery, number)
+    return spark.table(layers.table(L.BANK_HISTORY))
+
+
 def replace_sales_columns(spark: SparkSession, layers: L.Layers) -> DataFrame:
     """Replace curated sales by a version with country and quantity, without roast and size."""
     sales = curated.coffee_sales(spark.table(layers.table(L.COFFEE_RAW)),
@@ -379,3 +388,21 @@ def run_delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     source = SourceFolder(spark, folder)
     return reconciliation.differing_records(
         *(raw.bank_raw_rows(delivery) for delivery in (source.bank(), source.bank_update())))
+
+
+def run_infer_date_format(spark: SparkSession, folder: str) -> DataFrame:
+    return date_audits.date_orders(SourceFolder(spark, folder).coffee_text())
+
+
+def run_impute_price_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return earlier_prices.impute_prices_as_of(
+        curated_sales_rows(spark, folder, keep=earlier_prices.KEPT_COLUMNS))
+
+
+def run_churn_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_reports.churn_survival_curve(curated_customer_rows(spark, folder))
+
+
+def run_coffee_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.bought_together(
+        spark, curated_sales_rows(spark, folder, keep={"product_id": "product_id"}))
