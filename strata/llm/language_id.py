@@ -22,7 +22,10 @@ from strata.llm.arrow_columns import schema_with, with_columns
 UNDETERMINED = "und"
 #: Labelled rows for each language, and characters of each, that dictionaries hold at most.
 SAMPLE_ROWS, SAMPLE_CHARACTERS = 1000, 1000
-MOST_LANGUAGES = 200
+#: Rows that all dictionaries hold together; beyond 50 languages each gets an equal share of them.
+ROWS_IN_ALL = 50_000
+#: Languages that are learned, those with most labelled rows first; rarer labels are never predicted.
+MOST_LANGUAGES = 1000
 #: Texts are compressed in pieces, so a long text keeps profiting from the dictionary.
 PIECE_BYTES = 2048
 LEVEL = 3
@@ -35,25 +38,28 @@ def learn_dictionaries(labelled: DataFrame, seed: int = 0) -> dict[str, bytes]:
     """A dictionary for each non-null lang, from a bounded random sample of its rows.
 
     ``labelled`` has doc_id, text and lang. About SAMPLE_ROWS rows of each
-    language are drawn by a hash of doc_id, and their first SAMPLE_CHARACTERS
-    characters kept; that bounds what reaches the driver.
+    language are drawn by a hash of doc_id and text, and their first
+    SAMPLE_CHARACTERS characters kept. Rows that repeat both count once, so the
+    sample that reaches the driver is bounded whatever the ids are.
     """
-    usable = labelled.filter("lang is not null and length(text) > 0")
-    counts = usable.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
-    if len(counts) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    usable = (labelled.filter("lang is not null and length(text) > 0")
+              .withColumn("drawn", F.xxhash64("doc_id", "text", F.lit(seed))))
+    counts = (usable.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("drawn").alias("texts"))
+              .orderBy(F.desc("rows"), "lang").limit(MOST_LANGUAGES).collect())
     if not counts:
         return {}
-    share = F.coalesce(*(F.when(F.col("lang") == row["lang"], min(1.0, SAMPLE_ROWS / row["count"]))
-                         for row in counts))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-    rows = (usable.filter(drawn < share)
-            .select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), "doc_id")
-            .collect())
+    each = min(SAMPLE_ROWS, ROWS_IN_ALL // len(counts))
+    # A label with few texts is taken whole, however the estimate of their number errs.
+    shares = F.create_map(*(F.lit(x) for row in counts for x in (
+        row["lang"], 1.0 if row["texts"] <= each else each / row["texts"])))
+    place = F.pmod("drawn", F.lit(1 << 30)) / (1 << 30)
+    rows = (usable.filter(place < F.try_element_at(shares, F.col("lang")))
+            .select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), "doc_id", "drawn")
+            .dropDuplicates(["lang", "drawn"]).collect())
     samples: dict[str, list[str]] = {row["lang"]: [] for row in counts}
     for row in sorted(rows, key=lambda r: (r["doc_id"] is None, r["doc_id"], r["text"])):
         samples[row["lang"]].append(row["text"])
-    return {lang: "\n".join(texts[: 2 * SAMPLE_ROWS]).lower().encode()
+    return {lang: "\n".join(texts[: 2 * each]).lower().encode()
             for lang, texts in sorted(samples.items()) if texts}
 
 

@@ -109,6 +109,16 @@ def test_held_out_languages(spark, small_folder):
     assert found.filter("lang = lang_pred").count() >= 0.9 * found.count()
 
 
+def test_many_labels_and_repeated_ids_are_learned(spark):
+    """Made-up labels: more than are learned, and one id that all rows of a language share."""
+    rare = spark.range(1100).selectExpr("id as doc_id", "concat('text ', id) as text", "concat('x', id) as lang")
+    copies = spark.range(5000).selectExpr("7L as doc_id", "'always the same' as text", "'en' as lang")
+    texts = spark.range(5000).selectExpr("null as doc_id", "concat('eins ', id) as text", "'de' as lang")
+    learned = language_id.learn_dictionaries(rare.union(copies).union(texts))
+    assert len(learned) == language_id.MOST_LANGUAGES and learned["en"] == b"always the same"
+    assert 10 < learned["de"].count(b"eins") <= 100
+
+
 def test_languages_of_odd_rows(spark, odd_docs):
     learned = {"de": b"der die das und nicht ist " * 9, "en": b"the and that same is text " * 9}
     found = {r.doc_id: r for r in language_id.identify(odd_docs, learned).collect()}
