@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,7 +27,8 @@ LEAST_SHARED = 100
 RECORDS_PER_ARCHIVE = 20_000
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 RECORDS = ("page_id long, payload_bytes long, payload_digest string, record_type string, "
-           "refers_to long")
+           "refers_to long, record_id string")
+PAGE_URN = re.compile(r"<urn:page:(-?[0-9]+)>")
 
 
 def _lines(*parts: tuple[str, Column | str]) -> Column:
@@ -40,9 +42,10 @@ def _page_urn(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page_id, F.lit(">"))
 
 
-def _page_id(urn: str) -> int | None:
-    number = urn.removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+def _page_id(record_id: str) -> int | None:
+    """The page a record id names; None for ids of other crawlers."""
+    page = PAGE_URN.fullmatch(record_id)
+    return int(page[1]) if page else None
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> None:
@@ -114,8 +117,8 @@ def split_records(data: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def headers(head: bytes) -> dict[str, str]:
-    lines = bytes(head).decode().split("\r\n")[1:]
-    return {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}
+    lines = bytes(head).decode(errors="replace").split("\r\n")[1:]
+    return {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
 
 
 def _closed(members: list[bytes]) -> bytes:
@@ -143,7 +146,7 @@ def normalise_archives(spark: SparkSession, archives: str, folder: str) -> None:
                                              "offset": offset, "length": len(members[-1])}))
                     offset += len(members[-1])
                 index = gzip.compress("\n".join(lines).encode(), mtime=0)
-                name = path.as_py().rpartition("/")[2].partition(".")[0]
+                name = path.as_py().rpartition("/")[2].removesuffix(".gz")
                 yield pa.RecordBatch.from_pydict({
                     "archive": [name, name], "kind": ["records", "index"],
                     "content": [_closed(members), _closed([index])]})
@@ -154,16 +157,18 @@ def normalise_archives(spark: SparkSession, archives: str, folder: str) -> None:
                 folder, "\0", rows_per_file=1, partition_by=("archive", "kind"))
 
 
-def _parsed(record: bytes) -> tuple[int | None, int, str, str, int | None]:
+def _parsed(record: bytes) -> tuple[int | None, int | None, str | None, str, int | None, str]:
     split = record.index(END.encode())
     head = headers(record[:split])
-    answer, _, payload = record[split + len(END):-len(END)].partition(END.encode())
-    if head["warc-type"] == "revisit":
-        return (_page_id(head["warc-record-id"]), int(headers(answer)["content-length"]),
-                head["warc-payload-digest"].removeprefix("sha256:"), "revisit",
-                _page_id(head["warc-refers-to"]))
-    return (_page_id(head["warc-record-id"]), len(payload), hashlib.sha256(payload).hexdigest(),
-            "response", None)
+    kind, record_id, payload = head["warc-type"], head["warc-record-id"], record[split + len(END):-len(END)]
+    answer = b""
+    if head.get("content-type", "").startswith("application/http"):
+        answer, _, payload = payload.partition(END.encode())
+    if kind == "revisit":
+        size, digest = headers(answer).get("content-length"), head.get("warc-payload-digest")
+        return (_page_id(record_id), int(size) if size else None, digest and digest.removeprefix("sha256:"),
+                kind, _page_id(head.get("warc-refers-to", "")), record_id)
+    return _page_id(record_id), len(payload), hashlib.sha256(payload).hexdigest(), kind, None, record_id
 
 
 def _record_batch(records: list[tuple]) -> pa.RecordBatch:
@@ -176,7 +181,11 @@ def _record_batch(records: list[tuple]) -> pa.RecordBatch:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of normalised archives, the payload's size and digest taken anew."""
+    """Every record of normalised archives, the payload's size and digest taken anew.
+
+    Records of any type and id are read; page_id and refers_to are null where
+    an id names no page. A revisit has the size and digest that it states, if any.
+    """
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for content in batch.column("content"):

@@ -6,6 +6,7 @@ import gzip
 import glob
 import hashlib
 import json
+import tempfile
 
 from strata.llm import warc_files
 from strata.session import new_work_dir
@@ -37,3 +38,27 @@ def test_archives_round_trip(spark):
             assert record.startswith(b"WARC/1.1") and entry["record_id"].encode() in record
             seen += 1
     assert seen == len(pages)
+
+
+def test_archives_of_other_crawlers(spark):
+    """Made-up archives with other ids, record types and digests, whose names differ after a dot only."""
+    def record(kind, number, block, *more):
+        lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{number}>", *more, f"Content-Length: {len(block)}"]
+        return "\r\n".join(["WARC/1.0", *lines, "", block, "", ""]).encode()
+
+    http = "Content-Type: application/http; msgtype=response"
+    first = record("warcinfo", 1, "software: x\r\n\r\ny", "Content-Type: application/warc-fields") + record(
+        "response", 2, "HTTP/1.1 200 OK\r\ncontent-length:4\r\n\r\nbody", http)
+    second = record("revisit", 3, "HTTP/1.1 304 Not Modified\r\n\r\n", http, "WARC-Payload-Digest: sha1:ABC",
+                    "WARC-Refers-To: <urn:uuid:2>") + record("resource", 4, "")
+    archives = tempfile.mkdtemp(prefix="strata-warc-test-")
+    for number, data in ((1, first), (2, second)):
+        with gzip.open(f"{archives}/crawl.{number}.warc.gz", "wb") as file:
+            file.write(data)
+    folder = new_work_dir(spark, "warc-test-other")
+    warc_files.normalise_archives(spark, archives, folder)
+    found = {r.record_id[10:-1]: r for r in warc_files.read_archives(spark, folder).collect()}
+    assert {i: (r.record_type, r.payload_bytes) for i, r in found.items()} == {
+        "1": ("warcinfo", 16), "2": ("response", 4), "3": ("revisit", None), "4": ("resource", 0)}
+    assert found["3"].payload_digest == "sha1:ABC" and found["2"].page_id is None
+    assert len(glob.glob(f"{folder.removeprefix('file:')}/archive=*")) == 2
