@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.arrow_columns import text_slices
+from strata.llm.arrow_columns import binary_slices, text_slices
 from strata.llm.hot_groups import join_group
 from strata.llm.shingles import HASH_BITS, mixed, shingle_keys
 from strata.operators.components import connected_components
@@ -32,10 +32,11 @@ SIMILARITY = 0.8
 CENTRES = 16
 #: Larger bands are dealt out in parts of about so many documents, two of which meet at a time.
 PART = 1000
-#: Share of all documents from which a shingle counts as common.
-COMMON = 0.01
-#: How much more a shingle weighs that is rare than one in every document. It
-#: is little, as the shingles of a large group of copies are common too.
+#: Bytes of text whose shingles are counted together, and bytes of all text for each part of the hashes.
+SLICE_BYTES, PART_BYTES = 8 << 20, 32 << 20
+HASHES = np.uint64((1 << HASH_BITS) - 1)
+#: How much more a shingle weighs that is in one document than one in all of them.
+#: It is little, as the shingles of a large group of copies are common too.
 RARE_BONUS = 0.25
 #: Sampling takes weights on a grid of powers of this base.
 WEIGHT_STEP, WEIGHT_LEVELS = 1.1, 128
@@ -58,64 +59,72 @@ def sampling_ranks() -> np.ndarray:
     return np.unique(values, return_inverse=True)[1].reshape(values.shape).astype(np.uint32)
 
 
-def shingle_weights(keys: np.ndarray, counts: np.ndarray,
-                    common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Term frequency times a mild inverse document frequency."""
-    hashes = keys & np.uint64((1 << HASH_BITS) - 1)
-    names, idf = common
-    weights = np.full(len(keys), 1 + RARE_BONUS)
-    if len(names):
-        place = np.minimum(np.searchsorted(names, hashes), len(names) - 1)
-        weights = np.where(names[place] == hashes, idf[place], weights)
-    return counts * weights
+def shingle_weights(counts: np.ndarray, rarities: pa.Array) -> np.ndarray:
+    """Term frequency times a mild inverse document frequency, for the shingles of some texts."""
+    levels = np.frombuffer(b"".join(rarities.to_pylist()), np.uint8)
+    return counts * (1 + RARE_BONUS * levels / 255)
 
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and inverse document frequencies of the shingles in COMMON of all documents.
+def _in_slices(docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """The documents dealt into slices of about SLICE_BYTES, their number, and that of the parts."""
+    docs = docs.select("doc_id", F.lower("text").alias("text"))
+    total, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // SLICE_BYTES + 1))
+    return docs.withColumn("slice", number), total, size // PART_BYTES + 1
 
-    Every batch counts its documents' shingles and passes on those that at
-    least two and a quarter of COMMON of its documents share. At most
-    1 / COMMON times the shingles of a mean document can be common.
+
+def _shingle_rarities(slices: DataFrame, total: int, parts: int) -> DataFrame:
+    """How rare each shingle is in all documents: 0 if in every one, 255 if in a single one.
+
+    Every slice sends its distinct shingles to the parts of all hashes, which add up the
+    documents and answer with a byte for each shingle, in the order of the hashes.
     """
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            hashes = []
-            for start, stop in text_slices(batch.column("text")):
-                keys, _ = shingle_keys(batch.column("text").slice(start, stop - start))
-                hashes.append(keys & np.uint64((1 << HASH_BITS) - 1))
-            found, counts = np.unique(np.concatenate(hashes), return_counts=True)
-            often = counts >= max(2, batch.num_rows * COMMON / 4)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[often].astype(np.int64)), pa.array(counts[often])],
-                names=["shingle", "documents"])
-
-    total = docs.count()
-    found = (docs.select(F.lower("text").alias("text"))
-             .mapInArrow(batches, "shingle long, documents long")
-             .groupBy("shingle").agg(F.sum("documents").alias("documents"))
-             .filter(F.col("documents") >= COMMON * total).toPandas().sort_values("shingle"))
-    share = np.minimum(found["documents"].to_numpy(np.float64) / max(total, 1), 1)
-    return (found["shingle"].to_numpy(np.uint64),
-            1 + RARE_BONUS * np.log(share) / np.log(COMMON))
-
-
-def band_keys(texts: pa.Array, common: tuple[np.ndarray, np.ndarray]
-              ) -> tuple[np.ndarray, np.ndarray]:
+    bounds = np.array([(k << HASH_BITS) // parts for k in range(1, parts)], np.uint64)
+
+    def shingles(documents: pa.Table) -> pa.Table:
+        texts = documents.column("text").combine_chunks()
+        names, counts = np.unique(np.concatenate(
+            [shingle_keys(texts.slice(start, stop - start))[0] & HASHES
+             for start, stop in text_slices(texts)]), return_counts=True)
+        ends = np.searchsorted(names, bounds)
+        # Bytes of equal place stand together: the upper ones are alike and compress well.
+        return pa.table({
+            "slice": np.full(parts, documents.column("slice")[0].as_py()), "part": np.arange(parts),
+            "hashes": pa.array([h.view(np.uint8).reshape(-1, 8).T.tobytes()
+                                for h in np.split(names, ends)], pa.binary()),
+            "documents": pa.array([c.astype(np.uint32).tobytes() for c in np.split(counts, ends)],
+                                  pa.binary())})
+
+    def rarities(part: pa.Table) -> pa.Table:
+        hashes = [np.frombuffer(h, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+                  for h in part.column("hashes").to_pylist()]
+        documents = np.frombuffer(b"".join(part.column("documents").to_pylist()), np.uint32)
+        place = np.unique(np.concatenate(hashes), return_inverse=True)[1]
+        share = np.bincount(place, documents)[place] / total
+        levels = np.round(-255 * np.log(share) / np.log(max(total, 2))).astype(np.uint8)
+        return pa.table({"slice": part.column("slice"), "part": part.column("part"), "rarities":
+                         binary_slices(levels.tobytes(), np.cumsum([0, *map(len, hashes)]))})
+
+    return (slices.groupBy("slice")
+            .applyInArrow(shingles, "slice long, part long, hashes binary, documents binary")
+            .groupBy("part").applyInArrow(rarities, "slice long, part long, rarities binary"))
+
+
+def band_keys(keys: np.ndarray, weights: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """For each text, a row of BANDS keys and one with a byte of every sample.
 
     Texts without words have zeros.
     """
-    keys, counts = shingle_keys(texts)
-    bands = np.zeros((len(texts), BANDS), np.uint64)
-    samples = np.zeros((len(texts), BANDS * SAMPLES_PER_BAND), np.uint8)
+    bands = np.zeros((texts, BANDS), np.uint64)
+    samples = np.zeros((texts, BANDS * SAMPLES_PER_BAND), np.uint8)
     if not len(keys):
         return bands, samples
-    levels = np.round(np.log(shingle_weights(keys, counts, common)) / np.log(WEIGHT_STEP))
+    levels = np.round(np.log(weights) / np.log(WEIGHT_STEP))
     ranks = sampling_ranks()
     base = np.minimum(levels, WEIGHT_LEVELS - 1).astype(np.int64) * DRAWS
     row = (keys >> np.uint64(HASH_BITS)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
-    hashes = mixed(keys & np.uint64((1 << HASH_BITS) - 1))
+    hashes = mixed(keys & HASHES)
     for sample in range(BANDS * SAMPLES_PER_BAND):
         seed = mixed(np.array([sample + 1], np.uint64))[0]
         drawn = hashes * np.uint64(2 * int(seed >> 1) + 1)
@@ -130,12 +139,12 @@ def band_keys(texts: pa.Array, common: tuple[np.ndarray, np.ndarray]
     return bands, samples
 
 
-def similarities(a: pa.Array, b: pa.Array, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def similarities(a: pa.Array, b: pa.Array, rarities_a: pa.Array, rarities_b: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of each text of ``a`` with that of ``b``."""
     sides = []
-    for texts in (a, b):
+    for texts, rarities in ((a, rarities_a), (b, rarities_b)):
         keys, counts = shingle_keys(texts)
-        sides.append((keys, shingle_weights(keys, counts, common)))
+        sides.append((keys, shingle_weights(counts, rarities)))
     (left, left_weights), (right, right_weights) = sides
     both, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
     total = sum(np.bincount((k >> np.uint64(HASH_BITS)).astype(np.int64), w, len(a))
@@ -145,23 +154,31 @@ def similarities(a: pa.Array, b: pa.Array, common: tuple[np.ndarray, np.ndarray]
     return shared / np.maximum(total - shared, 1e-9)
 
 
-def _signed(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in rows:
-            for start, stop in text_slices(whole.column("text")):
-                batch = whole.slice(start, stop - start)
-                bands, samples = band_keys(batch.column("text"), common)
-                digests = [hashlib.blake2b((t.as_py() or "").encode(), digest_size=16).digest()
-                           for t in batch.column("text")]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(digests, pa.binary()), pa.ListArray
-                     .from_arrays(np.arange(len(bands) + 1, dtype=np.int32) * BANDS,
-                                  pa.array(bands.astype(np.int64).ravel())),
-                     pa.array([s.tobytes() for s in samples], pa.binary())],
-                    names=["doc_id", "digest", "bands", "samples"])
-
-    return docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(
-        batches, "doc_id long, digest binary, bands array<long>, samples binary")
+def _signed(docs: DataFrame) -> DataFrame:
+    """Every document with its text in lower case, the rarities of its shingles, and its samples."""
+    def signed(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        rarities = np.frombuffer(b"".join(answers.sort_by("part").column("rarities").to_pylist()), np.uint8)
+        texts = documents.column("text").combine_chunks()
+        found = [(stop - start, *shingle_keys(texts.slice(start, stop - start)))
+                 for start, stop in text_slices(texts)]
+        names, columns = np.unique(np.concatenate([keys & HASHES for _, keys, _ in found])), []
+        for size, keys, counts in found:
+            levels = rarities[np.searchsorted(names, keys & HASHES)]
+            ends = np.searchsorted(keys >> np.uint64(HASH_BITS), np.arange(size + 1, dtype=np.uint64))
+            own = binary_slices(levels.tobytes(), ends)
+            bands, samples = band_keys(keys, shingle_weights(counts, own), size)
+            columns.append((own, pa.ListArray.from_arrays(
+                np.arange(size + 1, dtype=np.int32) * BANDS, pa.array(bands.astype(np.int64).ravel())),
+                pa.array([s.tobytes() for s in samples], pa.binary())))
+        digests = [hashlib.blake2b((t.as_py() or "").encode(), digest_size=16).digest() for t in texts]
+        own, bands, samples = map(pa.chunked_array, zip(*columns))
+        return pa.table({"doc_id": documents.column("doc_id"), "text": texts, "rarities": own,
+                         "digest": pa.array(digests, pa.binary()), "bands": bands, "samples": samples})
+
+    slices, total, parts = _in_slices(docs)
+    return slices.groupBy("slice").cogroup(
+        _shingle_rarities(slices, total, parts).groupBy("slice")).applyInArrow(
+        signed, "doc_id long, text string, rarities binary, digest binary, bands array<long>, samples binary")
 
 
 def _band_members(signed: DataFrame) -> DataFrame:
@@ -204,7 +221,7 @@ def _central(members: DataFrame, least: int) -> DataFrame:
             .filter("one != other").select(*_pair("one", "other")).distinct())
 
 
-def links_between(texts: pa.Array, groups: np.ndarray, common: tuple[np.ndarray, np.ndarray],
+def links_between(texts: pa.Array, rarities: pa.Array, groups: np.ndarray,
                   similarity: float) -> np.ndarray:
     """Positions of texts of different groups that are alike, all pairs being compared.
 
@@ -216,8 +233,7 @@ def links_between(texts: pa.Array, groups: np.ndarray, common: tuple[np.ndarray,
     for start, stop in text_slices(texts):
         keys, counts = shingle_keys(texts.slice(start, stop - start))
         parts.append(((keys >> np.uint64(HASH_BITS)).astype(np.int64) + start,
-                      keys & np.uint64((1 << HASH_BITS) - 1),
-                      shingle_weights(keys, counts, common)))
+                      keys & HASHES, shingle_weights(counts, rarities.slice(start, stop - start))))
     row, hashes, weights = map(np.concatenate, zip(*parts))
     totals = np.bincount(row, weights, len(texts))
     bounds = np.searchsorted(row, np.arange(len(texts) + 1))
@@ -239,13 +255,13 @@ def links_between(texts: pa.Array, groups: np.ndarray, common: tuple[np.ndarray,
     return np.concatenate(found, axis=1)
 
 
-def _open_links(members: DataFrame, texts: DataFrame, groups: DataFrame,
-                common: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
+def _open_links(members: DataFrame, texts: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between the groups that a band still has after its central documents."""
     def links(cell: pa.Table) -> pa.Table:
         ids = cell.column("doc_id").to_numpy()
-        one, other = ids[links_between(cell.column("text").combine_chunks(),
-                                       cell.column("group").to_numpy(), common, similarity)]
+        one, other = ids[links_between(
+            cell.column("text").combine_chunks(), cell.column("rarities").combine_chunks(),
+            cell.column("group").to_numpy(), similarity)]
         return pa.table({"one": one, "other": other})
 
     grouped = members.join(groups.hint("merge"), F.col("doc_id") == F.col("node"), "left").select(
@@ -266,25 +282,24 @@ def _pair(one: str, other: str) -> list[Column]:
     return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray],
-              similarity: float) -> DataFrame:
+def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in rows:
             for start, stop in text_slices(whole.column("text_a"), whole.column("text_b")):
                 batch = whole.slice(start, stop - start)
-                alike = similarities(batch.column("text_a"), batch.column("text_b"), common)
+                alike = similarities(*(batch.column(name) for name in (
+                    "text_a", "text_b", "rarities_a", "rarities_b")))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("a"), batch.column("b"), pa.array(alike >= similarity)],
                     names=["a", "b", "alike"])
 
-    side = {name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-            for name in "ab"}
+    side = {name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"),
+                               F.col("rarities").alias(f"rarities_{name}")) for name in "ab"}
     return pairs.join(side["a"], "a").join(side["b"], "b").mapInArrow(
         batches, "a long, b long, alike boolean")
 
 
-def find_links(spark: SparkSession, docs: DataFrame, signed: DataFrame, folder: str,
-               common: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
+def find_links(spark: SparkSession, signed: DataFrame, folder: str, similarity: float) -> DataFrame:
     """Pairs (a, b) of documents that are alike, to connect each group.
 
     Every two documents of a band are compared unless they are in one group
@@ -300,13 +315,12 @@ def find_links(spark: SparkSession, docs: DataFrame, signed: DataFrame, folder:
     # The same plan at every size: texts move once, by doc_id.
     needed = members.filter("size > 2").select("doc_id").union(
         pairs.select(F.explode(F.array("a", "b")))).distinct()
-    docs.select("doc_id", F.lower("text").alias("text")).join(
-        needed.hint("merge"), "doc_id").write.parquet(f"{folder}/texts")
+    signed.select("doc_id", "text", "rarities").join(needed.hint("merge"), "doc_id").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    _compared(pairs, texts, common, similarity).filter("alike").select("a", "b").write.parquet(
+    _compared(pairs, texts, similarity).filter("alike").select("a", "b").write.parquet(
         f"{folder}/central")
     central = spark.read.parquet(f"{folder}/central")
-    _open_links(members.filter("size > 2"), texts, connected_components(spark, central), common,
+    _open_links(members.filter("size > 2"), texts, connected_components(spark, central),
                 similarity).write.parquet(f"{folder}/open")
     return central.union(spark.read.parquet(f"{folder}/open"))
 
@@ -320,13 +334,12 @@ def find_groups(spark: SparkSession, docs: DataFrame, similarity: float = SIMILA
     """
     folder = new_work_dir(spark, "near-dedup")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    common = common_shingles(docs)
-    _signed(docs, common).write.parquet(f"{folder}/signed")
+    _signed(docs).write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
     equal = signed.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     texts = signed.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id")
-    links = find_links(spark, docs, texts, folder, common, similarity)
+    links = find_links(spark, texts, folder, similarity)
     groups = connected_components(spark, links)
     (equal.join(groups, F.col("first_id") == F.col("node"), "left")
      .select("digest", "copies", F.coalesce("component", "first_id").alias("group_id"))

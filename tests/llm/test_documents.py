@@ -90,6 +90,17 @@ def test_edited_copies_that_are_only_like_their_original(spark):
     assert {r.group_id for r in found.collect()} == {0}
 
 
+def test_every_shingle_is_weighed_by_all_its_documents(spark, monkeypatch):
+    """Made-up texts of one shingle each, in 16, 4 or 1 of 64 documents, however these are dealt out."""
+    monkeypatch.setattr(near_dedup, "SLICE_BYTES", 50)
+    monkeypatch.setattr(near_dedup, "PART_BYTES", 300)
+    texts = [f"text {name} of five words" for name, copies in zip("abcdefghij", [16] * 3 + [4] * 3 + [1] * 4)
+             for _ in range(copies)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    found = {(texts.count(r.text), bytes(r.rarities)) for r in near_dedup._signed(docs).collect()}
+    assert found == {(16, bytes([85])), (4, bytes([170])), (1, bytes([255]))}
+
+
 def test_near_copies_of_no_rows(spark):
     assert near_dedup.find_groups(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
