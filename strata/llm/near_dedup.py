@@ -33,7 +33,9 @@ CENTRES = 16
 #: Larger bands are dealt out in parts of about so many documents, two of which meet at a time.
 PART = 1000
 #: Bytes of text whose shingles are counted together, and bytes of all text for each part of the hashes.
-SLICE_BYTES, PART_BYTES = 8 << 20, 32 << 20
+SLICE_BYTES, PART_BYTES = 8 << 20, 16 << 20
+#: Bytes of text whose shingles are made at once: the work arrays fit into a processor's cache.
+WORK_BYTES = 512 << 10
 HASHES = np.uint64((1 << HASH_BITS) - 1)
 #: How much more a shingle weighs that is in one document than one in all of them.
 #: It is little, as the shingles of a large group of copies are common too.
@@ -54,9 +56,12 @@ def sampling_ranks() -> np.ndarray:
     r, c = random.gamma(2, 1, DRAWS), random.gamma(2, 1, DRAWS)
     beta = random.random(DRAWS)
     logs = np.log(WEIGHT_STEP) * np.arange(WEIGHT_LEVELS)[:, None]
-    steps = np.floor(logs / r + beta)
-    values = np.log(c) - r * (steps - beta) - r
-    return np.unique(values, return_inverse=True)[1].reshape(values.shape).astype(np.uint32)
+    values = (np.log(c) - r * (np.floor(logs / r + beta) - beta) - r).ravel()
+    order = np.argsort(values)
+    values = values[order]
+    ranks = np.zeros(len(values), np.uint32)
+    ranks[order[1:]] = np.cumsum(values[1:] != values[:-1], dtype=np.uint32)
+    return ranks.reshape(WEIGHT_LEVELS, DRAWS)
 
 
 def shingle_weights(counts: np.ndarray, rarities: pa.Array) -> np.ndarray:
@@ -65,6 +70,12 @@ def shingle_weights(counts: np.ndarray, rarities: pa.Array) -> np.ndarray:
     return counts * (1 + RARE_BONUS * levels / 255)
 
 
+def shingles_in_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Row ranges of about WORK_BYTES of text, with the keys and counts of their shingles."""
+    for start, stop in text_slices(texts, most_bytes=WORK_BYTES):
+        yield start, stop, *shingle_keys(texts.slice(start, stop - start))
+
+
 def _in_slices(docs: DataFrame) -> tuple[DataFrame, int, int]:
     """The documents dealt into slices of about SLICE_BYTES, their number, and that of the parts."""
     docs = docs.select("doc_id", F.lower("text").alias("text"))
@@ -84,8 +95,7 @@ def _shingle_rarities(slices: DataFrame, total: int, parts: int) -> DataFrame:
     def shingles(documents: pa.Table) -> pa.Table:
         texts = documents.column("text").combine_chunks()
         names, counts = np.unique(np.concatenate(
-            [shingle_keys(texts.slice(start, stop - start))[0] & HASHES
-             for start, stop in text_slices(texts)]), return_counts=True)
+            [keys & HASHES for *_, keys, _ in shingles_in_slices(texts)]), return_counts=True)
         ends = np.searchsorted(names, bounds)
         # Bytes of equal place stand together: the upper ones are alike and compress well.
         return pa.table({
@@ -100,8 +110,8 @@ def _shingle_rarities(slices: DataFrame, total: int, parts: int) -> DataFrame:
                   for h in part.column("hashes").to_pylist()]
         documents = np.frombuffer(b"".join(part.column("documents").to_pylist()), np.uint32)
         place = np.unique(np.concatenate(hashes), return_inverse=True)[1]
-        share = np.bincount(place, documents)[place] / total
-        levels = np.round(-255 * np.log(share) / np.log(max(total, 2))).astype(np.uint8)
+        share = np.bincount(place, documents) / total
+        levels = np.round(-255 * np.log(share) / np.log(max(total, 2))).astype(np.uint8)[place]
         return pa.table({"slice": part.column("slice"), "part": part.column("part"), "rarities":
                          binary_slices(levels.tobytes(), np.cumsum([0, *map(len, hashes)]))})
 
@@ -120,18 +130,21 @@ def band_keys(keys: np.ndarray, weights: np.ndarray, texts: int) -> tuple[np.nda
     if not len(keys):
         return bands, samples
     levels = np.round(np.log(weights) / np.log(WEIGHT_STEP))
-    ranks = sampling_ranks()
-    base = np.minimum(levels, WEIGHT_LEVELS - 1).astype(np.int64) * DRAWS
+    ranks = sampling_ranks().ravel()
+    base = np.minimum(levels, WEIGHT_LEVELS - 1).astype(np.uint64) * np.uint64(DRAWS)
     row = (keys >> np.uint64(HASH_BITS)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
     hashes = mixed(keys & HASHES)
+    drawn, place = np.empty_like(hashes), np.empty_like(hashes)
     for sample in range(BANDS * SAMPLES_PER_BAND):
         seed = mixed(np.array([sample + 1], np.uint64))[0]
-        drawn = hashes * np.uint64(2 * int(seed >> 1) + 1)
-        values = ranks.ravel()[base + (drawn >> np.uint64(48)).astype(np.int64)]
-        values = values.astype(np.uint64) << np.uint64(32)
-        values |= (drawn >> np.uint64(16)) & np.uint64(0xFFFFFFFF)
-        least = np.minimum.reduceat(values, first)
+        np.multiply(hashes, np.uint64(2 * int(seed >> 1) + 1), out=drawn)
+        np.right_shift(drawn, np.uint64(48), out=place)
+        place += base
+        # The rank, then 32 bits of the hash to decide between equal ranks.
+        drawn >>= np.uint64(16)
+        drawn.view(np.uint32)[1::2] = ranks[place.view(np.int64)]
+        least = np.minimum.reduceat(drawn, first)
         samples[row[first], sample] = least & np.uint64(0xFF)
         band = bands[row[first], sample // SAMPLES_PER_BAND]
         bands[row[first], sample // SAMPLES_PER_BAND] = mixed(
@@ -159,11 +172,11 @@ def _signed(docs: DataFrame) -> DataFrame:
     def signed(documents: pa.Table, answers: pa.Table) -> pa.Table:
         rarities = np.frombuffer(b"".join(answers.sort_by("part").column("rarities").to_pylist()), np.uint8)
         texts = documents.column("text").combine_chunks()
-        found = [(stop - start, *shingle_keys(texts.slice(start, stop - start)))
-                 for start, stop in text_slices(texts)]
-        names, columns = np.unique(np.concatenate([keys & HASHES for _, keys, _ in found])), []
-        for size, keys, counts in found:
-            levels = rarities[np.searchsorted(names, keys & HASHES)]
+        found, columns = list(shingles_in_slices(texts)), []
+        place = np.unique(np.concatenate([keys & HASHES for *_, keys, _ in found]), return_inverse=True)[1]
+        bounds = np.cumsum([len(keys) for *_, keys, _ in found])
+        for levels, (start, stop, keys, counts) in zip(np.split(rarities[place], bounds[:-1]), found):
+            size = stop - start
             ends = np.searchsorted(keys >> np.uint64(HASH_BITS), np.arange(size + 1, dtype=np.uint64))
             own = binary_slices(levels.tobytes(), ends)
             bands, samples = band_keys(keys, shingle_weights(counts, own), size)
@@ -230,8 +243,7 @@ def links_between(texts: pa.Array, rarities: pa.Array, groups: np.ndarray,
     """
     found, names, sizes = [np.zeros((2, 0), np.int64)], *np.unique(groups, return_counts=True)
     parts = []
-    for start, stop in text_slices(texts):
-        keys, counts = shingle_keys(texts.slice(start, stop - start))
+    for start, stop, keys, counts in shingles_in_slices(texts):
         parts.append(((keys >> np.uint64(HASH_BITS)).astype(np.int64) + start,
                       keys & HASHES, shingle_weights(counts, rarities.slice(start, stop - start))))
     row, hashes, weights = map(np.concatenate, zip(*parts))
@@ -285,7 +297,8 @@ def _pair(one: str, other: str) -> list[Column]:
 def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in rows:
-            for start, stop in text_slices(whole.column("text_a"), whole.column("text_b")):
+            for start, stop in text_slices(
+                    whole.column("text_a"), whole.column("text_b"), most_bytes=WORK_BYTES):
                 batch = whole.slice(start, stop - start)
                 alike = similarities(*(batch.column(name) for name in (
                     "text_a", "text_b", "rarities_a", "rarities_b")))

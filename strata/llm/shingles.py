@@ -35,7 +35,7 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     place = np.arange(len(points)) - np.repeat(  # position in its word
         np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(points)]])))
-    terms = points * _FACTORS[place % len(_FACTORS)]
+    terms = points * _FACTORS[place & (len(_FACTORS) - 1)]
     terms[inside[1:-1] == 0] = 0
     sums = np.add.reduceat(terms, starts) + (ends - starts).astype(np.uint64)
     return mixed(sums), np.searchsorted(np.cumsum(lengths + 1), starts, side="right")
