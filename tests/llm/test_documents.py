@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -101,6 +102,24 @@ def test_every_shingle_is_weighed_by_all_its_documents(spark, monkeypatch):
     assert found == {(16, bytes([85])), (4, bytes([170])), (1, bytes([255]))}
 
 
+def test_memory_of_shingles_and_samples():
+    """Two workers and their Spark process share an executor's memory."""
+    import pyarrow as pa
+    words = random.Random(3).choices([f"word{k}" for k in range(5000)], k=800_000)
+    texts = pa.array([" ".join(words[k:k + 400]) for k in range(0, len(words), 400)])
+    next(near_dedup.shingles_in_slices(texts))  # tables of characters are made once
+
+    def peak(work) -> int:
+        tracemalloc.start()
+        work()
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most >> 20
+
+    assert peak(lambda: list(near_dedup.shingles_in_slices(texts))) < 60
+    assert peak(near_dedup.sampling_ranks.__wrapped__) < 300
+
+
 def test_near_copies_of_no_rows(spark):
     assert near_dedup.find_groups(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
