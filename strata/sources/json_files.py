@@ -1,7 +1,7 @@
 """JSON deliveries of bank customer records, in three layouts.
 
 - records: each file is one array of objects keyed by header (split inside a file, too);
-- columns: each file is one object mapping header -> {row key -> value};
+- columns: each file is one object mapping header -> {row key -> value} (split inside a file, too);
 - lines: JSON Lines, one object per line (split inside a file by Spark itself).
 
 Every layout is parsed by Spark's JSON reader into rows of
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from strata.functions.headers import snake_name_column
 from strata.functions.values import nan_to_null
 from strata.schemas import IRRELEVANT_BANK_COLUMNS, RAW_BANK_SCHEMA
+from strata.sources.column_json import read_column_cells
 from strata.sources.large_json import read_record_texts
 
 RECORDS, COLUMNS, LINES = "records", "columns", "lines"
@@ -48,11 +49,10 @@ def _record_maps_from_arrays(files: DataFrame) -> DataFrame:
         _only_document(F.col("value"), "array<map<string,string>>")).alias("record"))
 
 
-def _record_maps_from_columns(files: DataFrame) -> DataFrame:
+def _record_maps_from_columns(columns: DataFrame) -> DataFrame:
     """Column layout to one map per (file, row key); one shuffle regroups the cells."""
-    by_header = files.select("file", F.explode(
-        _only_document(F.col("value"), "map<string,map<string,string>>")).alias("header", "cells"))
-    cells = by_header.select("file", "header", F.explode("cells").alias("row_key", "value"))
+    cells = columns.select("file", "header", F.explode(
+        _only_document(F.col("cells"), "map<string,string>")).alias("row_key", "value"))
     return (cells.groupBy("file", "row_key")
             .agg(F.map_from_entries(F.collect_list(F.struct("header", "value"))).alias("record"))
             .select("file", "record"))
@@ -113,8 +113,8 @@ def read_json_records(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 def read_json_columns(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Files holding one column-layout object each."""
-    return rows_from_records(_record_maps_from_columns(_whole_files(spark, path)), **options)
+    """Files holding one column-layout object each; a file may be larger than any process."""
+    return rows_from_records(_record_maps_from_columns(read_column_cells(spark, path)), **options)
 
 
 def read_json_lines(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -140,7 +140,7 @@ def read_json_any_layout(spark: SparkSession, path: str, **options) -> DataFrame
     """A folder mixing the three layouts; each file's layout is read from its content."""
     files = _whole_files(spark, path).withColumn("layout", json_layout(F.col("value")))
     records = _record_maps_from_arrays(files.where(F.col("layout") == RECORDS))
-    columns = _record_maps_from_columns(files.where(F.col("layout") == COLUMNS))
+    columns = _record_maps_from_columns(read_column_cells(spark, path, files.where(F.col("layout") == COLUMNS)))
     lines = _record_maps_from_lines(
         files.where(F.col("layout") == LINES)
         .select("file", F.explode(F.split("value", "\n")).alias("value")))

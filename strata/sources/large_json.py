@@ -24,6 +24,11 @@ RECORDS = "file string, block long, place string, first boolean, text string"
 SPACE = r"[ \t\r\n]*"
 
 
+def only_files(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+    """The rows of those files that are in `files`, or all without it."""
+    return rows if files is None else rows.join(F.broadcast(files.select("file")), "file", "left_semi")
+
+
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """The texts between closing braces in file order, each with whether its quotes are odd."""
     quotes = F.length(F.regexp_replace("value", r'(?s)\\.|[^"\\]+', ""))
@@ -84,13 +89,14 @@ def _object_text(text: Column, first: Column) -> Column:
         F.raise_error(F.concat(F.lit("not an array of JSON objects, near: "), F.left(text, F.lit(80)))))
 
 
-def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
+def read_record_texts(spark: SparkSession, path: str, files: DataFrame | None = None) -> DataFrame:
     """file and value, the JSON text of a record, of all files at ``path``.
 
     Each file is one array of objects without objects inside. Records come in no order.
+    Given ``files``, only those in its column `file` are read.
     """
     ship_package(spark)
-    pieces = _pieces(spark, path)
+    pieces = only_files(_pieces(spark, path), files)
     # One row for each block of the files, some hundred bytes for as many megabytes.
     placed = pieces.join(F.broadcast(_block_states(pieces)), ["file", "block"]).select(
         "file", "block", "value", "odd", "inside")

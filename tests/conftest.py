@@ -25,3 +25,15 @@ def spark():
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     return f"{data_root()}/sf0.001"
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Files are read in blocks of 700 bytes."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {name: spark.conf.get(name) for name in names}
+    spark.conf.set(names[0], "700")
+    spark.conf.set(names[1], "1")
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)

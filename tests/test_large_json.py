@@ -10,17 +10,6 @@ import pytest
 from strata.sources.large_json import read_record_texts
 
 
-@pytest.fixture
-def small_blocks(spark):
-    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
-    before = {name: spark.conf.get(name) for name in names}
-    spark.conf.set(names[0], "700")
-    spark.conf.set(names[1], "1")
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 def test_records_across_blocks_and_braces_in_texts(spark, small_blocks, tmp_path):
     """Made-up records whose texts look like JSON themselves."""
     draw = random.Random(8)
