@@ -12,6 +12,10 @@ headers fail the job, and values are cast strictly to the declared types.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,20 +23,17 @@ from pyspark.sql import types as T
 from strata.functions.headers import snake_name_column
 from strata.functions.values import nan_to_null
 from strata.schemas import IRRELEVANT_BANK_COLUMNS, RAW_BANK_SCHEMA
+from strata.session import ship_package
 from strata.sources.column_json import read_column_cells
-from strata.sources.large_json import read_record_texts
+from strata.sources.large_json import only_files, read_record_texts
 
-RECORDS, COLUMNS, LINES = "records", "columns", "lines"
+RECORDS, COLUMNS, LINES, UNKNOWN = "records", "columns", "lines", "unknown"
+#: An array, or an object up to its first value or, without any, up to what follows it.
+_START = re.compile(r'\s*(?:(?P<array>\[)|\{\s*(?:\}\s*\S|"(?:[^"\\]|\\.)*"\s*:\s*(?P<value>\S)))', re.DOTALL)
 _FAILFAST = {"mode": "FAILFAST"}
 _NAN_TEXT = ("NaN", '"NaN"')
 
 
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: its path and its whole text (a file is one task)."""
-    return (spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("file"), "value"))
-
-
 def _only_document(text: Column, schema: str) -> Column:
     """The one JSON document in a text; anything before or after it fails the job.
 
@@ -44,11 +45,6 @@ def _only_document(text: Column, schema: str) -> Column:
         F.raise_error(F.lit("a text does not hold exactly one JSON document")))
 
 
-def _record_maps_from_arrays(files: DataFrame) -> DataFrame:
-    return files.select("file", F.explode(
-        _only_document(F.col("value"), "array<map<string,string>>")).alias("record"))
-
-
 def _record_maps_from_columns(columns: DataFrame) -> DataFrame:
     """Column layout to one map per (file, row key); one shuffle regroups the cells."""
     cells = columns.select("file", "header", F.explode(
@@ -117,31 +113,66 @@ def read_json_columns(spark: SparkSession, path: str, **options) -> DataFrame:
     return rows_from_records(_record_maps_from_columns(read_column_cells(spark, path)), **options)
 
 
-def read_json_lines(spark: SparkSession, path: str, **options) -> DataFrame:
-    """JSON Lines files; large files are split across tasks."""
-    lines = (spark.read.option("recursiveFileLookup", True).text(path)
-             .select(F.col("_metadata.file_path").alias("file"), "value"))
-    return rows_from_records(_record_maps_from_lines(lines), **options)
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.option("recursiveFileLookup", True).text(path)
+            .select(F.col("_metadata.file_path").alias("file"), "value"))
 
 
-def json_layout(text: Column) -> Column:
-    """The layout of a whole file's text, found from its content; unknown fails."""
-    start = F.substring(F.regexp_replace(text, r"^\s+", ""), 1, 1)
-    # In brackets, so that a first line of {} doesn't pass for the whole file.
-    as_columns = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
-                             "array<map<string,map<string,string>>>")
-    return (F.when(start == "[", F.lit(RECORDS))
-            .when((start == "{") & as_columns.isNotNull(), F.lit(COLUMNS))
-            .when(start == "{", F.lit(LINES))
-            .otherwise(F.raise_error(F.lit("a JSON file is in no known layout"))))
+def read_json_lines(spark: SparkSession, path: str, **options) -> DataFrame:
+    """JSON Lines files; large files are split across tasks."""
+    return rows_from_records(_record_maps_from_lines(_lines(spark, path)), **options)
+
+
+def _layout(start: str) -> str | None:
+    """The layout of a file that starts like this, if that is enough to tell."""
+    found = _START.match(start)
+    if found is None:
+        return None
+    if found["array"]:
+        return RECORDS
+    # A line without any cell is a record if others follow.
+    return COLUMNS if found["value"] == "{" else LINES
+
+
+def _start_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """file and layout; the texts of a file come in order, each up to a closing brace."""
+    file, start, layout = None, "", None
+
+    def known():
+        empty = re.fullmatch(r"\s*\{\s*\}\s*", start)
+        return pa.RecordBatch.from_pydict({"file": [file], "layout": [layout or (COLUMNS if empty else UNKNOWN)]})
+
+    for batch in batches:
+        for name, value in zip(batch["file"].to_pylist(), batch["value"]):
+            if name != file:
+                if file is not None:
+                    yield known()
+                file, start, layout = name, value.as_py(), None
+            elif layout is None:
+                start += "}" + value.as_py()
+            else:
+                continue
+            layout = _layout(start) if start.lstrip()[:1] in ("[", "{", "") else UNKNOWN
+    if file is not None:
+        yield known()
+
+
+def file_layouts(spark: SparkSession, path: str) -> DataFrame:
+    """file and layout of every file at ``path``, found from how it starts; an unknown one fails the job."""
+    ship_package(spark)
+    starts = (spark.read.option("recursiveFileLookup", True).option("lineSep", "}").text(path)
+              .where(F.col("_metadata.file_block_start") == 0)
+              .select(F.col("_metadata.file_path").alias("file"), "value"))
+    return starts.mapInArrow(_start_layouts, "file string, layout string").select("file", F.when(
+        F.col("layout") != UNKNOWN, F.col("layout")).otherwise(
+        F.raise_error(F.concat(F.lit("a JSON file is in no known layout: "), "file"))).alias("layout"))
 
 
 def read_json_any_layout(spark: SparkSession, path: str, **options) -> DataFrame:
-    """A folder mixing the three layouts; each file's layout is read from its content."""
-    files = _whole_files(spark, path).withColumn("layout", json_layout(F.col("value")))
-    records = _record_maps_from_arrays(files.where(F.col("layout") == RECORDS))
-    columns = _record_maps_from_columns(read_column_cells(spark, path, files.where(F.col("layout") == COLUMNS)))
-    lines = _record_maps_from_lines(
-        files.where(F.col("layout") == LINES)
-        .select("file", F.explode(F.split("value", "\n")).alias("value")))
-    return rows_from_records(records.unionByName(columns).unionByName(lines), **options)
+    """A folder mixing the three layouts, each file read like others of its layout."""
+    layouts = file_layouts(spark, path)
+    records, columns, lines = (layouts.where(F.col("layout") == name) for name in (RECORDS, COLUMNS, LINES))
+    return rows_from_records(
+        _record_maps_from_lines(read_record_texts(spark, path, records))
+        .unionByName(_record_maps_from_columns(read_column_cells(spark, path, columns)))
+        .unionByName(_record_maps_from_lines(only_files(_lines(spark, path), lines))), **options)

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from strata.sources import json_files
 
@@ -135,3 +136,15 @@ def test_lines_that_begin_with_an_empty_record_are_still_lines(spark):
     _write(folder, "b.json", '[{"CLIENTNUM": 3}]')
     found = [r.clientnum for r in json_files.read_json_any_layout(spark, folder).collect()]
     assert sorted(found, key=str) == [2, 3, None, None]
+
+
+def test_files_of_any_layout_are_read_in_blocks(spark, small_blocks):
+    folder, ids = _folder(), range(60)
+    _write(folder, "a.json", "\n".join(json.dumps({"CLIENTNUM": i, "Gender": "F" * 90}) for i in ids))
+    _write(folder, "b.json", json.dumps([{"CLIENTNUM": 100 + i, "Gender": "M" * 90} for i in ids]))
+    _write(folder, "c.json", json.dumps({"CLIENTNUM": {str(i): 200 + i for i in ids}}))
+    found = (json_files.read_json_any_layout(spark, folder)
+             .select("clientnum", F.spark_partition_id().alias("part")).collect())
+    assert sorted(r.clientnum for r in found) == [k + i for k in (0, 100, 200) for i in ids]
+    for first in (0, 100):
+        assert len({r.part for r in found if first <= r.clientnum < first + 60}) > 5
